@@ -53,14 +53,15 @@ def list_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_header_rows(df: DataFrame) -> DataFrame:
+def drop_header_rows(df: DataFrame, ref: ColumnRef | None = None) -> DataFrame:
     """Remove every row whose first cell, as text, equals the first column's name.
 
     Files that were concatenated keep their header lines in the middle; this removes them all,
     and with them any real row whose first cell happens to equal that name. Rows with a NULL
-    first cell are kept.
+    first cell are kept. ``ref`` names the column that plays the first column's part when the
+    frame carries other columns (such as a file name) in front.
     """
-    first = df.columns[0]
+    first = df.columns[0] if ref is None else column_name(df, ref)
     return df.filter(~df[first].cast("string").eqNullSafe(F.lit(first)))
 
 
