@@ -30,8 +30,8 @@ def broadcast_limit(spark) -> int:
     return int(match.group(1)) * _UNITS[match.group(2)]
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """Bytes of the rows' values: text lengths plus eight bytes per other cell."""
+def row_bytes(df: DataFrame):
+    """A column expression: bytes of one row's values, text lengths plus eight per other cell."""
     parts = []
     for field in df.schema.fields:
         if isinstance(field.dataType, T.StringType):
@@ -41,7 +41,12 @@ def measured_bytes(df: DataFrame) -> int:
     width = parts[0] if parts else F.lit(0)
     for p in parts[1:]:
         width = width + p
-    total = df.select(F.sum(width.cast("bigint")).alias("b")).first()["b"]
+    return width.cast("bigint")
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of the rows' values: text lengths plus eight bytes per other cell."""
+    total = df.select(F.sum(row_bytes(df)).alias("b")).first()["b"]
     return int(total or 0)
 
 
@@ -52,15 +57,19 @@ def join_small(
     how: str = "inner",
     *,
     materialized: bool = False,
+    size: int | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its measured size allows.
 
-    ``small`` is written to the checkpoint folder first (unless ``materialized`` says it already
+    ``small`` is written to the shared folder first (unless ``materialized`` says it already
     was), so measuring it does not run its plan twice and its rows are the ones the join reads.
+    A caller that already knows the size in bytes passes it as ``size``.
     """
     if not materialized:
         small = materialize(small)
     limit = broadcast_limit(big.sparkSession)
-    if limit >= 0 and measured_bytes(small) <= limit:
+    if size is None and limit >= 0:
+        size = measured_bytes(small)
+    if limit >= 0 and size <= limit:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -38,10 +38,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+    """Checkpoint ``df`` reliably into the shared folder and return a DataFrame reading it.
 
     This cuts the lineage (a lost executor does not recompute the inputs) and lets a small
-    intermediate result be measured and reused without running its plan twice.
+    intermediate result be measured and reused without running its plan again. The eager
+    checkpoint runs the plan once: the write reuses the shuffle output of the plan's last stage.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tabtally.functions.integers import integer_or_null
 from tabtally.functions.text import split_plain, split_quoted, strip_final_cr
-from tabtally.operators.joins import join_small
+from tabtally.operators.joins import join_small, row_bytes
 from tabtally.session import materialize
 
 # Column order of every upload file's header.
@@ -43,16 +43,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     The first line numbers come from a hash aggregate over two narrow columns; the header texts
     are then picked by a join against that per-file table. Only lines numbered at most the
     largest first-line number are candidates, a filter Parquet can use to skip row groups.
-    The result is written to the checkpoint folder so later joins read it, not recompute it.
+    The result is written to the shared folder so later joins read it, not recompute it.
     """
-    starts = materialize(
-        lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    )
-    highest = starts.agg(F.max("line_no").alias("m")).first()["m"]
+    starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    stats = starts.agg(F.max("line_no").alias("m"), F.sum(row_bytes(starts)).alias("b")).first()
     candidates = lines.select("file_name", "line_no", "line")
-    if highest is not None:
-        candidates = candidates.filter(F.col("line_no") <= F.lit(highest))
-    picked = join_small(candidates, starts, ["file_name", "line_no"], "inner", materialized=True)
+    if stats["m"] is not None:
+        candidates = candidates.filter(F.col("line_no") <= F.lit(stats["m"]))
+    picked = join_small(
+        candidates, starts, ["file_name", "line_no"], "inner", materialized=True, size=int(stats["b"] or 0)
+    )
     header = strip_final_cr(F.col("line"))
     return materialize(
         picked.select(
