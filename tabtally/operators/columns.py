@@ -30,9 +30,19 @@ def column_name(df: DataFrame, ref: ColumnRef) -> str:
     raise ValueError(f"column reference must be a position or a name, not {ref!r}")
 
 
+def quoted(name: str) -> str:
+    """A column name quoted for resolution, so dots and spaces in it are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(df: DataFrame, name: str) -> Column:
+    """The column called exactly ``name``, bound to ``df``."""
+    return df[quoted(name)]
+
+
 def column(df: DataFrame, ref: ColumnRef) -> Column:
     """The column at a position or with a name, bound to ``df``."""
-    return df[column_name(df, ref)]
+    return named(df, column_name(df, ref))
 
 
 def select_columns(df: DataFrame, *refs: ColumnRef) -> DataFrame:
@@ -62,7 +72,7 @@ def drop_header_rows(df: DataFrame, ref: ColumnRef | None = None) -> DataFrame:
     frame carries other columns (such as a file name) in front.
     """
     first = df.columns[0] if ref is None else column_name(df, ref)
-    return df.filter(~df[first].cast("string").eqNullSafe(F.lit(first)))
+    return df.filter(~named(df, first).cast("string").eqNullSafe(F.lit(first)))
 
 
 def measure(df: DataFrame, ref: ColumnRef) -> Column:
@@ -73,7 +83,7 @@ def measure(df: DataFrame, ref: ColumnRef) -> Column:
     """
     name = column_name(df, ref)
     dtype = df.schema[name].dataType
-    c = df[name]
+    c = named(df, name)
     if isinstance(dtype, T.StringType):
         return integer_or_fail(c, name)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -82,6 +92,10 @@ def measure(df: DataFrame, ref: ColumnRef) -> Column:
 
 
 def cast_integer(df: DataFrame, ref: ColumnRef) -> DataFrame:
-    """Replace one column with its 64-bit integer value; one bad cell fails the whole job."""
+    """Replace one column with its 64-bit integer value; one bad cell fails the whole job.
+
+    The check is also a filter (which keeps every valid row), so that an action that does not
+    read the column, such as ``count()``, still validates every cell.
+    """
     name = column_name(df, ref)
-    return df.withColumn(name, measure(df, name))
+    return df.withColumn(name, measure(df, name)).filter(F.col(quoted(name)).isNotNull())

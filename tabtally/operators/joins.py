@@ -35,7 +35,7 @@ def row_bytes(df: DataFrame):
     parts = []
     for field in df.schema.fields:
         if isinstance(field.dataType, T.StringType):
-            parts.append(F.coalesce(F.octet_length(df[field.name]), F.lit(0)))
+            parts.append(F.coalesce(F.octet_length(df["`" + field.name.replace("`", "``") + "`"]), F.lit(0)))
         else:
             parts.append(F.lit(_FIXED_WIDTH))
     width = parts[0] if parts else F.lit(0)

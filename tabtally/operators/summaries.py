@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtally.functions.integers import truncating_mean
-from tabtally.operators.columns import ColumnRef, column_name, measure
+from tabtally.operators.columns import ColumnRef, column_name, measure, named, quoted
 
 DEFAULT_K = 20
 
@@ -28,11 +28,11 @@ DEFAULT_K = 20
 def _key(df: DataFrame, ref: ColumnRef, measure_name: str) -> Column:
     name = column_name(df, ref)
     alias = f"{name}_key" if name == measure_name else name
-    return df[name].alias(alias)
+    return named(df, name).alias(alias)
 
 
-def _grouping(by: Sequence[str]) -> list[str]:
-    return list(by)
+def _grouping(by: Sequence[str]) -> list[Column]:
+    return [F.col(quoted(b)) for b in by]
 
 
 def value_counts(df: DataFrame, key: ColumnRef, *, by: Sequence[str] = (), name: str = "count") -> DataFrame:
@@ -66,7 +66,7 @@ def sum_with_count(df: DataFrame, key: ColumnRef, value: ColumnRef, *, by: Seque
     m = measure(df, value)
     k = column_name(df, key)
     alias = f"{k}_key" if k in ("total", "count") else k
-    return df.groupBy(*_grouping(by), df[k].alias(alias)).agg(
+    return df.groupBy(*_grouping(by), named(df, k).alias(alias)).agg(
         F.sum(m).alias("total"), F.count(F.lit(1)).alias("count")
     )
 
@@ -92,10 +92,10 @@ def top_rows(df: DataFrame, score: str, key: str, k: int = DEFAULT_K, *, by: Seq
     """
     if k < 0:
         raise ValueError("k must not be negative")
-    ordering = [F.desc(score), F.asc_nulls_last(key)]
+    ordering = [F.desc(quoted(score)), F.asc_nulls_last(quoted(key))]
     if not by:
         return df.orderBy(*ordering).limit(k)
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*ordering))
+    rank = F.row_number().over(Window.partitionBy(*_grouping(by)).orderBy(*ordering))
     return df.withColumn("_rank", rank).filter(F.col("_rank") <= k).drop("_rank")
 
 

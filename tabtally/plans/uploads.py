@@ -273,11 +273,23 @@ def value_failures(plain: DataFrame, value: str) -> DataFrame:
 
 
 def per_file_means(plain: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per valid file and key, the truncated mean of ``value``; files with an invalid cell drop out."""
-    failed = value_failures(plain, value)
-    valid = join_small(plain, failed.select("file_name"), "file_name", "left_anti")
+    """Per valid file and key, the truncated mean of ``value``; files with an invalid cell drop out.
+
+    One pass over the lines aggregates per file and key, counting invalid cells alongside the
+    sums; the aggregate (far smaller than the lines) is checkpointed, the failed files are
+    found from it, and it is read again to drop them.
+    """
     v = integer_or_null(F.col(value))
-    return valid.groupBy("file_name", key).agg(truncating_mean(F.sum(v), F.count(F.lit(1))).alias(name))
+    grouped = materialize(
+        plain.groupBy("file_name", key).agg(
+            F.sum(v).alias("_total"),
+            F.count(F.lit(1)).alias("_n"),
+            F.count(F.when(v.isNull(), 1)).alias("_invalid"),
+        )
+    )
+    failed = grouped.groupBy("file_name").agg(F.sum("_invalid").alias("_invalid")).filter(F.col("_invalid") > 0)
+    valid = join_small(grouped, failed.select("file_name"), "file_name", "left_anti")
+    return valid.select("file_name", key, truncating_mean(F.col("_total"), F.col("_n")).alias(name))
 
 
 FILE_RANK_MEAN_BY_WINNER_SQL = (

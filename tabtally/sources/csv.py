@@ -63,4 +63,4 @@ def scan_csv(spark: SparkSession, path: str, dialect: str = "csv") -> DataFrame:
     if first is None or not first["cells"]:
         raise ValueError(f"no columns found in {path!r}")
     names = _unique_names(list(first["cells"]))
-    return plain_reading(lines, headers, names).select(*names)
+    return plain_reading(lines, headers, names).select(*[F.col("`" + n.replace("`", "``") + "`") for n in names])
