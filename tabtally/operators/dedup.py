@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct key, for tables whose rows with equal keys are copies.
+def dedup_by_key(df: DataFrame, keys: Sequence[str], *, copies_are_equal: bool = False) -> DataFrame:
+    """One row per distinct key.
 
-    Only the key is hashed for the shuffle, and copies are dropped inside each task before it.
+    When rows that share a key are known to be equal in every column, whole-row ``distinct`` is
+    used: a hash aggregate that drops copies inside each task before the shuffle. Otherwise the
+    first row per key is kept (``dropDuplicates``), which Spark runs as a sort-based aggregate
+    because the kept text columns do not fit a fixed-width hash buffer.
     """
+    if copies_are_equal:
+        return df.distinct()
     return df.dropDuplicates(list(keys))
 
 

@@ -155,9 +155,14 @@ DEDUP_GAMES_SQL = "SELECT DISTINCT * FROM games"
 
 
 def dedup_games(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write games with one row per game_id to ``out_dir`` and return the written table."""
+    """Write games with one row per game_id to ``out_dir`` and return the written table.
+
+    Rows that share a game_id are repeated deliveries of one game, equal in every column, so
+    whole-row de-duplication keeps exactly one row per game_id.
+    """
     target = out_dir or new_folder(spark, "dedup_games")
-    dedup_by_key(games(spark, data_dir), ["game_id"]).write.mode("errorifexists").parquet(target)
+    deduped = dedup_by_key(games(spark, data_dir), ["game_id"], copies_are_equal=True)
+    deduped.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -157,22 +157,29 @@ def accepted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "accepted").select(*ACCEPTED_COLUMNS)
 
 
+def ingested_files(spark: SparkSession, target: str) -> DataFrame | None:
+    """Names of the files already ingested into ``target``; None when nothing was written yet."""
+    try:
+        return spark.read.parquet(f"{target}/status=file").select("file_name")
+    except Exception:  # the target has no file manifest yet
+        return None
+
+
 def ingest_uploads(lines: DataFrame, target: str) -> None:
     """Append accepted and rejected lines of files not yet ingested to the dataset at ``target``.
 
-    Both land in one write, partitioned by ``status`` (``accepted`` / ``rejected``), so a file is
-    either fully ingested or not at all; a rerun skips files already present.
+    One write, partitioned by ``status``, lands the accepted rows (``accepted``), the rejected
+    lines with their reasons (``rejected``) and one manifest row per file (``file``, from its
+    header line), so a file is either fully ingested or not at all. A rerun reads only the
+    manifest partition and skips files already present.
     """
-    spark = lines.sparkSession
-    try:
-        done = spark.read.parquet(target).select("file_name").distinct()
-    except Exception:  # the target does not exist yet
-        done = None
+    done = ingested_files(lines.sparkSession, target)
     if done is not None:
         lines = join_small(lines, done, "file_name", "left_anti")
     classified = classify_lines(lines, file_headers(lines))
-    out = classified.filter(F.col("kind").isin("accepted", "rejected")).select(
-        *ACCEPTED_COLUMNS, "line", "reason", F.col("kind").alias("status")
+    status = F.when(F.col("kind") == "first", F.lit("file")).otherwise(F.col("kind"))
+    out = classified.filter(F.col("kind").isin("accepted", "rejected", "first")).select(
+        *ACCEPTED_COLUMNS, "line", "reason", status.alias("status")
     )
     out.write.mode("append").partitionBy("status").parquet(target)
 

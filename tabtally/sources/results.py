@@ -225,3 +225,38 @@ def derived_name(*parts: str) -> str:
 def names_in(values: Sequence[str]) -> list[str]:
     """Validate a list of result names, raising ``ValueError`` for any invalid one."""
     return [check_name(v) for v in values]
+
+
+def save_result(
+    store: ResultStore,
+    result: DataFrame,
+    name: str,
+    key_column: str,
+    value_column: str,
+    *,
+    label: str = OVERALL_LABEL,
+) -> None:
+    """Save one result under ``name`` unless that name is already registered (first save wins).
+
+    ``key_column`` is cleaned like derived names and gets ``_key`` appended when it is ``id``
+    or ``count``, so it never clashes with a saved table's own columns.
+    """
+    key = clean_name_text(key_column)
+    if key in ("id", "count"):
+        key += "_key"
+    store.save(*result_rows(result, name, key, value_column, label=label))
+
+
+def list_results(store: ResultStore) -> DataFrame:
+    """The saved results of a store: ``name``, ``key_column``, ``value_column``."""
+    return store.list()
+
+
+def read_result(store: ResultStore, name: str) -> DataFrame:
+    """One saved result as key and value text in saved order; raises ``KeyError`` if not saved."""
+    return store.read(name)
+
+
+def drop_result(store: ResultStore, name: str) -> None:
+    """Drop one saved result; dropping a name that is not saved does nothing."""
+    store.drop(name)

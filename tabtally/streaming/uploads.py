@@ -3,7 +3,8 @@
 Landed files hold ``upload_lines`` rows (``file_name, line_no, line``); every upload file lies
 wholly inside one landed file, so each micro-batch holds complete files and the batch jobs of
 :mod:`tabtally.plans.uploads` apply to it unchanged. Writes skip files already present in the
-target, so a micro-batch replayed after a failure adds nothing twice.
+target (ingestion) or replace their own batch's output (counts), so a micro-batch replayed after a
+failure adds nothing twice.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabtally.operators.joins import join_small
 from tabtally.operators.summaries import value_counts
 from tabtally.plans.uploads import ingest_uploads
 from tabtally.sources.tables import UPLOAD_LINES_SCHEMA
@@ -33,22 +33,17 @@ def stream_ingest(stream: DataFrame, target: str, checkpoint: str, **kw) -> Stre
     return for_each_batch(stream, lambda batch, _: ingest_uploads(batch, target), checkpoint, **kw)
 
 
-def _new_files(batch: DataFrame, target: str) -> DataFrame:
-    spark = batch.sparkSession
-    try:
-        done = spark.read.parquet(target).select("file_name").distinct()
-    except Exception:  # nothing written yet
-        return batch
-    return join_small(batch, done, "file_name", "left_anti")
-
-
 def stream_file_winner_counts(stream: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append each arriving file's count request on column 2 to ``target``."""
+    """Write each micro-batch's per-file count request on column 2 under ``target``.
+
+    Every batch writes its own ``batch_id=<n>`` folder with overwrite, so a batch replayed after
+    a failure replaces its own output; the stream's checkpoint puts each landed file in exactly
+    one batch.
+    """
 
-    def handle(batch: DataFrame, _: int) -> None:
-        lines = _new_files(batch, target)
-        counts = value_counts(plain_reading(lines, file_headers(lines)), "winner", by=["file_name"])
-        counts.write.mode("append").parquet(target)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = value_counts(plain_reading(batch, file_headers(batch)), "winner", by=["file_name"])
+        counts.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return for_each_batch(stream, handle, checkpoint, **kw)
 

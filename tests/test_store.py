@@ -103,3 +103,13 @@ def test_save_skips_names_with_rows_but_no_registration(spark, store, matches):
     store.save(rows, entry)
     assert store.rows().filter(F.col("table_name") == "half_saved").count() == 3
     assert listing(store) == [("half_saved", "winner", "count")]
+
+
+def test_named_functions_and_id_key(spark, store, matches):
+    from tabtally.sources.results import drop_result, list_results, read_result, save_result
+
+    save_result(store, value_counts(matches, "id"), "matchesidcount", "id", "count")
+    assert [tuple(r) for r in list_results(store).collect()] == [("matchesidcount", "id_key", "count")]
+    assert read_result(store, "matchesidcount").columns == ["id_key", "count"]
+    drop_result(store, "matchesidcount")
+    assert list_results(store).count() == 0
