@@ -2,24 +2,29 @@
 
 A store is a catalog namespace holding two managed tables:
 
-* ``result_registry(registry_id, table_name, col1_name, col2_name)``: one row per registration,
-  naming the result and its key and value columns;
-* ``saved_rows(table_name, row_id, key_text, value_text)``: the rows of every result as text,
-  numbered from 1 in the result's order.
+* ``result_registry(registry_id, table_name, col1_name, col2_name, save_token)``: one row per
+  registration, naming the result and its key and value columns;
+* ``saved_rows(table_name, row_id, key_text, value_text, save_token)``: the rows of every
+  result as text, numbered in the result's order.
 
 Each saved result is the slice of ``saved_rows`` under its name, so saving the summaries of
 thousands of files is one distributed write rather than one table and one job per file.
 
 The first save of a name wins: saving under a registered name writes nothing and raises no
-error. Names are compared lower-cased and must hold only ``a-z``, ``0-9`` and ``_``. A save
-writes rows before the registry entry and skips rows whose name already has stored rows, so
-rerunning a save that died half-way neither loses nor doubles rows. Concurrent saves of one
-name from separate jobs are not serialized.
+error. Names are compared lower-cased and must hold only ``a-z``, ``0-9`` and ``_``.
+
+Every save carries a random ``save_token`` on its registry entries and its rows. For each name
+the registration with the lowest ``(registry_id, save_token)`` wins, and only rows carrying the
+winner's token are read. So when separate jobs save one name at the same time, exactly one
+save is read and rows are never mixed; and a save that died after writing its rows but before
+registering them leaves rows that no read returns (a rerun saves afresh). Registries and rows
+written elsewhere without tokens are read as one save per name.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +33,14 @@ from pyspark.sql import functions as F
 from tabtally.functions.names import check_name, clean_name_text, is_valid_name
 from tabtally.operators.joins import join_small
 from tabtally.session import materialize
-from tabtally.sources.tables import REGISTRY_SCHEMA, SAVED_ROWS_SCHEMA
 
-ROW_COLUMNS = ("table_name", "row_id", "key_text", "value_text")
-REGISTRY_COLUMNS = ("registry_id", "table_name", "col1_name", "col2_name")
+ROW_COLUMNS = ("table_name", "row_id", "key_text", "value_text", "save_token")
+REGISTRY_COLUMNS = ("registry_id", "table_name", "col1_name", "col2_name", "save_token")
 ENTRY_COLUMNS = ("table_name", "col1_name", "col2_name")
+STORE_REGISTRY_SCHEMA = (
+    "registry_id BIGINT, table_name STRING, col1_name STRING, col2_name STRING, save_token STRING"
+)
+STORE_ROWS_SCHEMA = "table_name STRING, row_id BIGINT, key_text STRING, value_text STRING, save_token STRING"
 # Key text stored for an overall mean, which has no key of its own.
 OVERALL_LABEL = "Ave"
 
@@ -43,38 +51,75 @@ def _check_identifier(name: str) -> str:
     return name
 
 
-def listed_results(registry: DataFrame, rows: DataFrame) -> DataFrame:
-    """Saved results: ``name``, ``key_column``, ``value_column``.
+def _checked_token(token: str) -> str:
+    if not isinstance(token, str) or re.fullmatch(r"[A-Za-z0-9_]+", token) is None:
+        raise ValueError(f"unexpected save token {token!r}")
+    return token
+
+
+def _token(df: DataFrame) -> Column:
+    """The save token of a registry or rows table; NULL for tables written without tokens."""
+    if "save_token" in df.columns:
+        return F.col("save_token")
+    return F.lit(None).cast("string")
 
-    A result is listed when ``rows`` holds rows under its name and ``registry`` registers it,
-    both compared lower-cased; its columns come from the registry entry with the lowest
-    ``registry_id``. Names holding characters outside a-z, 0-9 and _ are not listed.
+
+def winning_entries(registry: DataFrame) -> DataFrame:
+    """Per valid lower-cased name, the winning registration: ``name``, ``key_column``,
+    ``value_column`` and ``save_token`` of the entry with the lowest ``(registry_id, save_token)``.
     """
-    entries = (
-        registry.select(
-            F.lower("table_name").alias("name"),
-            "registry_id",
-            F.struct(F.col("col1_name").alias("key_column"), F.col("col2_name").alias("value_column")).alias("_cols"),
-        )
+    entry = F.struct(
+        F.col("col1_name").alias("key_column"),
+        F.col("col2_name").alias("value_column"),
+        _token(registry).alias("save_token"),
+    )
+    order = F.struct(F.col("registry_id"), _token(registry))
+    return (
+        registry.select(F.lower("table_name").alias("name"), entry.alias("_entry"), order.alias("_order"))
         .filter(is_valid_name(F.col("name")))
         .groupBy("name")
-        .agg(F.min_by("_cols", "registry_id").alias("_cols"))
-        .select("name", "_cols.key_column", "_cols.value_column")
+        .agg(F.min_by("_entry", "_order").alias("_entry"))
+        .select("name", "_entry.key_column", "_entry.value_column", "_entry.save_token")
     )
-    stored = rows.select(F.lower("table_name").alias("name")).distinct()
-    return entries.join(stored, "name", "left_semi")
 
 
-def listed_rows(registry: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of every listed result: ``name``, ``row_id``, ``key``, ``value``, ordered by name and row_id."""
-    names = materialize(listed_results(registry, rows).select("name"))
-    keyed = rows.select(
+def _keyed_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(
         F.lower("table_name").alias("name"),
         "row_id",
         F.col("key_text").alias("key"),
         F.col("value_text").alias("value"),
+        _token(rows).alias("save_token"),
+    )
+
+
+def _same_save(left: DataFrame, right: DataFrame) -> Column:
+    return (left["name"] == right["name"]) & left["save_token"].eqNullSafe(right["save_token"])
+
+
+def listed_results(registry: DataFrame, rows: DataFrame) -> DataFrame:
+    """Saved results: ``name``, ``key_column``, ``value_column``.
+
+    A result is listed when ``registry`` registers it and ``rows`` holds rows of its winning
+    registration, names compared lower-cased; its columns come from that registration. Names
+    holding characters outside a-z, 0-9 and _ are not listed.
+    """
+    winners = winning_entries(registry)
+    stored = _keyed_rows(rows).select("name", "save_token").distinct()
+    listed = winners.join(stored, _same_save(winners, stored), "left_semi")
+    return listed.select("name", "key_column", "value_column")
+
+
+def listed_rows(registry: DataFrame, rows: DataFrame) -> DataFrame:
+    """Rows of every listed result: ``name``, ``row_id``, ``key``, ``value``, ordered by name and row_id."""
+    winners = materialize(winning_entries(registry).select("name", "save_token"))
+    keyed = _keyed_rows(rows)
+    joined = join_small(keyed, winners, ["name"], "inner", materialized=True)
+    return (
+        joined.filter(keyed["save_token"].eqNullSafe(winners["save_token"]))
+        .select("name", "row_id", "key", "value")
+        .orderBy("name", "row_id")
     )
-    return join_small(keyed, names, "name", "left_semi", materialized=True).orderBy("name", "row_id")
 
 
 def result_rows(
@@ -127,8 +172,8 @@ class ResultStore:
             create += " LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
         spark.sql(create)
         store = cls(spark, namespace)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.registry_table} ({REGISTRY_SCHEMA}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store.rows_table} ({SAVED_ROWS_SCHEMA}) USING parquet")
+        for table, schema in ((store.registry_table, STORE_REGISTRY_SCHEMA), (store.rows_table, STORE_ROWS_SCHEMA)):
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY (save_token)")
         return store
 
     def registry(self) -> DataFrame:
@@ -137,18 +182,46 @@ class ResultStore:
     def rows(self) -> DataFrame:
         return self.spark.table(self.rows_table)
 
+    def _location(self, table: str) -> str:
+        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+            if row["col_name"] == "Location":
+                return row["data_type"]
+        raise RuntimeError(f"table {table} has no location")
+
+    def _write(self, df: DataFrame, table: str, tokens: Sequence[str]) -> None:
+        """Write whole ``save_token`` partitions of ``table``, replacing only those partitions.
+
+        The rows are written by path as a dynamic partition overwrite, which stages its files in
+        a folder of its own, so saves running at the same time in separate jobs never share a
+        staging folder; the partitions are then added to the catalog.
+        """
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("save_token")
+            .parquet(self._location(table))
+        )
+        for token in tokens:
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (save_token = '{_checked_token(token)}')")
+        self.spark.sql(f"REFRESH TABLE {table}")
+
     def adopt(self, registry: DataFrame, rows: DataFrame) -> None:
-        """Append existing registry entries and saved rows, as they are, to an empty store."""
-        registry.select(*REGISTRY_COLUMNS).write.insertInto(self.registry_table)
-        rows.select(*ROW_COLUMNS).write.insertInto(self.rows_table)
+        """Add existing registry entries and saved rows, as one save, to an empty store."""
+        token = "adopted_" + uuid.uuid4().hex
+        stamp = F.coalesce(_token(registry), F.lit(token)).alias("save_token")
+        self._write(registry.select(*REGISTRY_COLUMNS[:-1], stamp), self.registry_table, [token])
+        stamp = F.coalesce(_token(rows), F.lit(token)).alias("save_token")
+        self._write(rows.select(*ROW_COLUMNS[:-1], stamp), self.rows_table, [token])
 
     def save(self, rows: DataFrame, entries: DataFrame) -> None:
         """Save many results at once; names already registered are skipped.
 
         ``rows`` has ``table_name, row_id, key_text, value_text``; ``entries`` has one row per
         name with ``table_name, col1_name, col2_name``. Names must be clean (see
-        :func:`tabtally.functions.names.clean_name`).
+        :func:`tabtally.functions.names.clean_name`). Rows are written first, then the registry
+        entries that make them visible.
         """
+        token = uuid.uuid4().hex
         registered = self.registry().select(F.lower("table_name").alias("table_name"))
         new_entries = materialize(
             entries.select(*ENTRY_COLUMNS)
@@ -156,14 +229,18 @@ class ResultStore:
             .dropDuplicates(["table_name"])
             .join(registered, "table_name", "left_anti")
         )
-        stored = materialize(self.rows().select(F.lower("table_name").alias("table_name")).distinct())
-        fresh = join_small(rows.select(*ROW_COLUMNS), new_entries.select("table_name"), "table_name", "left_semi")
-        fresh = join_small(fresh, stored, "table_name", "left_anti", materialized=True)
-        fresh.select(*ROW_COLUMNS).write.insertInto(self.rows_table)
+        fresh = join_small(
+            rows.select(*ROW_COLUMNS[:-1]), new_entries.select("table_name"), "table_name", "left_semi",
+            materialized=True,
+        )
+        self._write(fresh.select(*ROW_COLUMNS[:-1], F.lit(token).alias("save_token")), self.rows_table, [token])
         base = self.registry().agg(F.max("registry_id").alias("m")).first()["m"] or 0
-        new_entries.select(
-            (F.lit(base) + F.monotonically_increasing_id() + 1).alias("registry_id"), *ENTRY_COLUMNS
-        ).write.insertInto(self.registry_table)
+        entries_out = new_entries.select(
+            (F.lit(base) + F.monotonically_increasing_id() + 1).alias("registry_id"),
+            *ENTRY_COLUMNS,
+            F.lit(token).alias("save_token"),
+        )
+        self._write(entries_out, self.registry_table, [token])
 
     def save_all(self, results: Iterable[tuple[DataFrame, DataFrame]]) -> None:
         """Save several ``(rows, entry)`` pairs from :func:`result_rows` in one write."""
@@ -185,11 +262,10 @@ class ResultStore:
         entry = self.list().filter(F.col("name") == name).first()
         if entry is None:
             raise KeyError(f"no saved result named {name!r}")
-        return (
-            self.rows()
-            .filter(F.lower("table_name") == name)
-            .orderBy("row_id")
-            .select(F.col("key_text").alias(entry["key_column"]), F.col("value_text").alias(entry["value_column"]))
+        winner = winning_entries(self.registry().filter(F.lower("table_name") == name)).first()
+        rows = self.rows().filter((F.lower("table_name") == name) & F.col("save_token").eqNullSafe(winner["save_token"]))
+        return rows.orderBy("row_id").select(
+            F.col("key_text").alias(entry["key_column"]), F.col("value_text").alias(entry["value_column"])
         )
 
     def read_all(self) -> DataFrame:
@@ -199,17 +275,29 @@ class ResultStore:
     def drop_where(self, condition: Callable[[Column], Column]) -> None:
         """Drop every result whose lower-cased, valid name satisfies ``condition(name)``.
 
-        Registry entries and rows of those names go; the other rows are written back unchanged
-        (from a checkpoint, so the table is never read while it is being overwritten).
+        Registry entries and rows of those names go. Only the saves that held them are
+        rewritten: their remaining rows are checkpointed and written back over their own
+        partitions, and a save left with nothing has its partition dropped.
         """
         for table in (self.registry_table, self.rows_table):
             current = self.spark.table(table)
             name = F.lower(current["table_name"])
             doomed = F.coalesce(is_valid_name(name) & condition(name), F.lit(False))
-            if current.filter(doomed).isEmpty():
+            touched = materialize(current.filter(doomed).select("save_token").distinct())
+            if touched.isEmpty():
                 continue
-            kept = materialize(current.filter(~doomed))
-            kept.write.insertInto(table, overwrite=True)
+            in_touched = join_small(current, touched, "save_token", "left_semi", materialized=True)
+            kept = materialize(in_touched.filter(~doomed))
+            still_there = {r["save_token"] for r in kept.select("save_token").distinct().collect()}
+            for r in touched.collect():
+                if r["save_token"] not in still_there:
+                    self._drop_partition(table, r["save_token"])
+            if still_there:
+                self._write(kept, table, sorted(still_there))
+
+    def _drop_partition(self, table: str, token: str) -> None:
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (save_token = '{_checked_token(token)}')")
+        self.spark.sql(f"REFRESH TABLE {table}")
 
     def drop(self, name: str) -> None:
         """Drop one saved result and its registry entries; dropping a missing name does nothing."""

@@ -97,12 +97,32 @@ def test_drop_where_leaves_other_results(spark, store, matches):
     assert sorted(tuple(r) for r in store.read("club1turnscount").collect()) == before
 
 
-def test_save_skips_names_with_rows_but_no_registration(spark, store, matches):
+def test_rows_of_an_unfinished_save_are_never_read(spark, store, matches):
     rows, entry = result_rows(value_counts(matches, "winner"), "half_saved", "winner", "count")
-    rows.write.insertInto(store.rows_table)
+    rows.select("*", F.lit("lost-save").alias("save_token")).write.insertInto(store.rows_table)
+    assert listing(store) == []
     store.save(rows, entry)
-    assert store.rows().filter(F.col("table_name") == "half_saved").count() == 3
     assert listing(store) == [("half_saved", "winner", "count")]
+    assert sorted(tuple(r) for r in store.read("half_saved").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
+
+
+def test_concurrent_saves_of_one_name_never_mix(spark, store, matches):
+    from concurrent.futures import ThreadPoolExecutor
+
+    first = value_counts(matches, "winner")
+    second = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3), ("w", 4)], "winner string, count bigint")
+
+    def save(df):
+        store.save(*result_rows(df, "clash", "winner", "count"))
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(save, [first, second]))
+    got = sorted(tuple(r) for r in store.read("clash").collect())
+    assert got in (
+        sorted((r[0], str(r[1])) for r in first.collect()),
+        sorted((r[0], str(r[1])) for r in second.collect()),
+    )
+    assert listing(store) == [("clash", "winner", "count")]
 
 
 def test_named_functions_and_id_key(spark, store, matches):
