@@ -150,7 +150,9 @@ def result_rows(
         key.cast("string").alias("key_text"),
         value.cast("string").alias("value_text"),
     )
-    entry = result.sparkSession.createDataFrame([(name, key_column, value_column)], "table_name STRING, col1_name STRING, col2_name STRING")
+    entry = result.sparkSession.createDataFrame(
+        [(name, key_column, value_column)], "table_name STRING, col1_name STRING, col2_name STRING"
+    )
     return rows, entry
 
 
@@ -202,7 +204,8 @@ class ResultStore:
             .parquet(self._location(table))
         )
         for token in tokens:
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (save_token = '{_checked_token(token)}')")
+            partition = f"PARTITION (save_token = '{_checked_token(token)}')"
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def adopt(self, registry: DataFrame, rows: DataFrame) -> None:
@@ -229,6 +232,8 @@ class ResultStore:
             .dropDuplicates(["table_name"])
             .join(registered, "table_name", "left_anti")
         )
+        if new_entries.isEmpty():
+            return
         fresh = join_small(
             rows.select(*ROW_COLUMNS[:-1]), new_entries.select("table_name"), "table_name", "left_semi",
             materialized=True,
@@ -263,7 +268,8 @@ class ResultStore:
         if entry is None:
             raise KeyError(f"no saved result named {name!r}")
         winner = winning_entries(self.registry().filter(F.lower("table_name") == name)).first()
-        rows = self.rows().filter((F.lower("table_name") == name) & F.col("save_token").eqNullSafe(winner["save_token"]))
+        mine = (F.lower("table_name") == name) & F.col("save_token").eqNullSafe(winner["save_token"])
+        rows = self.rows().filter(mine)
         return rows.orderBy("row_id").select(
             F.col("key_text").alias(entry["key_column"]), F.col("value_text").alias(entry["value_column"])
         )
@@ -296,7 +302,8 @@ class ResultStore:
                 self._write(kept, table, sorted(still_there))
 
     def _drop_partition(self, table: str, token: str) -> None:
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (save_token = '{_checked_token(token)}')")
+        partition = f"PARTITION (save_token = '{_checked_token(token)}')"
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def drop(self, name: str) -> None:
@@ -310,11 +317,6 @@ def derived_name(*parts: str) -> str:
     return clean_name_text("".join(parts))
 
 
-def names_in(values: Sequence[str]) -> list[str]:
-    """Validate a list of result names, raising ``ValueError`` for any invalid one."""
-    return [check_name(v) for v in values]
-
-
 def save_result(
     store: ResultStore,
     result: DataFrame,

@@ -138,7 +138,9 @@ def classify_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     joined = with_headers(lines, headers)
     text = strip_final_cr(F.col("line"))
     cells = split_quoted(text, columns)
-    staged = joined.select("file_name", "line_no", "line", "header_line_no", text.alias("_text"), cells.alias("_cells"))
+    staged = joined.select(
+        "file_name", "line_no", "line", "header_line_no", text.alias("_text"), cells.alias("_cells")
+    )
     c = F.col("_cells")
     reason = _rejection(c)
     kind = (

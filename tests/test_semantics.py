@@ -189,5 +189,6 @@ def test_crlf_lines_and_first_line_detection(spark, tmp_path):
     lines = read_lines(spark, path)
     first = lines.orderBy("line_no").first()
     assert first["line"] == "id,k,v"
-    assert [tuple(r) for r in scan_csv(spark, path, "plain").orderBy("id").collect()] == [("1", "a", "10"), ("2", "b", "20")]
-    assert F is not None
+    plain = scan_csv(spark, path, "plain").orderBy("id")
+    assert [tuple(r) for r in plain.collect()] == [("1", "a", "10"), ("2", "b", "20")]
+    assert plain.filter(F.col("v").endswith("\r")).count() == 0

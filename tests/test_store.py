@@ -103,7 +103,8 @@ def test_rows_of_an_unfinished_save_are_never_read(spark, store, matches):
     assert listing(store) == []
     store.save(rows, entry)
     assert listing(store) == [("half_saved", "winner", "count")]
-    assert sorted(tuple(r) for r in store.read("half_saved").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
+    got = sorted(tuple(r) for r in store.read("half_saved").collect())
+    assert got == [("black", "2"), ("draw", "1"), ("white", "3")]
 
 
 def test_concurrent_saves_of_one_name_never_mix(spark, store, matches):

@@ -114,7 +114,8 @@ def test_turns_failures_name_first_bad_line(spark, sf001):
     for f, n, _id, turns, *_ in plain:
         if not brute.valid_int(turns):
             first_bad[f] = min(n, first_bad.get(f, n))
-    got = {r["file_name"]: r["first_invalid_line_no"] for r in uploads.file_turns_mean_failures(spark, sf001).collect()}
+    failures = uploads.file_turns_mean_failures(spark, sf001).collect()
+    got = {r["file_name"]: r["first_invalid_line_no"] for r in failures}
     assert got == first_bad
 
 
