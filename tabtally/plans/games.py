@@ -235,3 +235,46 @@ def save_game_summaries(spark: SparkSession, data_dir: str, store: ResultStore |
     g = games(spark, data_dir)
     store.save_all(result_rows(result, name, key, measure) for name, key, measure, result in game_summaries(g))
     return store.list()
+
+
+LATE_GAMES_BY_SOURCE_FILE_SQL = (
+    "SELECT source_file, COUNT(*) AS games, "
+    "COUNT(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(played_at) > 86400000000) AS late_games, "
+    "MAX((epoch_us(loaded_at) - epoch_us(played_at)) // 86400000000) AS max_delay_days "
+    "FROM games GROUP BY source_file"
+)
+
+
+def late_games_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, rows loaded more than a day after the game, and the longest delay.
+
+    The delay is measured in microseconds between ``played_at`` and ``loaded_at`` (both without
+    time zone, so no zone rules shift it); whole days are truncated.
+    """
+    g = games(spark, data_dir)
+    delay = F.timestamp_diff("MICROSECOND", F.col("played_at"), F.col("loaded_at"))
+    day = 86_400_000_000
+    return g.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(delay > day, 1)).alias("late_games"),
+        F.max(F.call_function("div", delay, F.lit(day))).alias("max_delay_days"),
+    )
+
+
+WINNER_SPELLINGS_SQL = (
+    "SELECT lower(trim(winner, ' ')) AS outcome, COUNT(DISTINCT winner) AS spellings, COUNT(*) AS \"rows\", "
+    "COUNT(*) FILTER (WHERE winner <> lower(trim(winner, ' '))) AS variant_rows FROM games GROUP BY 1"
+)
+
+
+def winner_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per outcome (winner trimmed and lower-cased): its distinct raw spellings, rows, and rows
+    whose raw text differs from the outcome (case or space variants). NULL is one outcome.
+    """
+    g = games(spark, data_dir)
+    outcome = F.lower(F.trim(F.col("winner")))
+    return g.groupBy(outcome.alias("outcome")).agg(
+        F.count_distinct("winner").alias("spellings"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("winner") != outcome, 1)).alias("variant_rows"),
+    )

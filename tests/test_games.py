@@ -19,6 +19,8 @@ CASES = [
     ("dedup_games", games.DEDUP_GAMES_SQL),
     ("games_column_profile", games.GAMES_COLUMN_PROFILE_SQL),
     ("save_game_summaries", games.SAVE_GAME_SUMMARIES_SQL),
+    ("late_games_by_source_file", games.LATE_GAMES_BY_SOURCE_FILE_SQL),
+    ("winner_spellings", games.WINNER_SPELLINGS_SQL),
 ]
 
 
