@@ -24,15 +24,15 @@ def game(i, winner, player):
     return (i, 30 + i, winner, 1500 + i, 1400, player, "opp", True, 5, "Harbor Gambit", "e4 e5", at, at, "f.csv")
 
 
-ROUNDS = [
+ARRIVALS = [
     [game(1, "white", "p1"), game(2, "black", "p2"), game(3, "white", "p1"), game(1, "white", "p1")],
     [game(4, "draw", "p3"), game(5, None, "p1"), game(2, "black", "p2"), game(6, "White", "p2")],
 ]
 
 
-def run_rounds(spark, start):
+def run_arrivals(spark, start):
     landing, target, checkpoint = (new_folder(spark, n) for n in ("landing", "target", "checkpoint"))
-    for rows in ROUNDS:
+    for rows in ARRIVALS:
         spark.createDataFrame(rows, GAMES_SCHEMA).write.mode("append").parquet(landing)
         start(sg.read_games_stream(spark, landing, max_files_per_trigger=1), target, checkpoint).awaitTermination()
     start(sg.read_games_stream(spark, landing), target, checkpoint).awaitTermination()
@@ -40,7 +40,7 @@ def run_rounds(spark, start):
 
 
 def everything(spark):
-    return spark.createDataFrame([r for rows in ROUNDS for r in rows], GAMES_SCHEMA)
+    return spark.createDataFrame([r for rows in ARRIVALS for r in rows], GAMES_SCHEMA)
 
 
 def rows_of(df):
@@ -48,24 +48,24 @@ def rows_of(df):
 
 
 def test_winner_counts_resume_without_double_counting(spark):
-    target = run_rounds(spark, sg.stream_winner_counts)
+    target = run_arrivals(spark, sg.stream_winner_counts)
     assert rows_of(spark.read.parquet(target)) == rows_of(value_counts(everything(spark), "winner"))
 
 
 def test_mean_rank_stream(spark):
-    target = run_rounds(spark, sg.stream_mean_rank_by_winner)
+    target = run_arrivals(spark, sg.stream_mean_rank_by_winner)
     got = {r["winner"]: r["aveonwhite_rank"] for r in spark.read.parquet(target).collect()}
     assert got == {"white": 1501, "black": 1502, "draw": 1504, None: 1505, "White": 1506}
 
 
 def test_top_players_stream(spark):
-    target = run_rounds(spark, sg.stream_top_white_players)
+    target = run_arrivals(spark, sg.stream_top_white_players)
     got = [tuple(r) for r in spark.read.parquet(target).orderBy(F.desc("top"), "white_player").collect()]
     assert got == [tuple(r) for r in top_values(everything(spark), "white_player").collect()]
 
 
 def test_dedup_stream_keeps_each_game_once(spark):
-    target = run_rounds(spark, sg.stream_dedup_games)
+    target = run_arrivals(spark, sg.stream_dedup_games)
     out = spark.read.parquet(target)
     assert out.count() == out.select("game_id").distinct().count() == 6
 
