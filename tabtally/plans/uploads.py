@@ -270,7 +270,8 @@ def file_turns_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_turns_mean_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files whose turns cells are not all valid, with the first offending line_no."""
     summary = turns_summary(*_lines(spark, data_dir))
-    return summary.filter(F.col("first_invalid_line_no").isNotNull()).select("file_name", "first_invalid_line_no")
+    failed = summary.filter(F.col("first_invalid_line_no").isNotNull())
+    return failed.select("file_name", "first_invalid_line_no")
 
 
 def value_failures(plain: DataFrame, value: str) -> DataFrame:
@@ -328,7 +329,10 @@ FILE_TOP_PLAYERS_BY_MEAN_RANK_SQL = (
 
 
 def file_top_players_by_mean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid file, the 20 white_player cells with the highest truncated mean white_rank."""
+    """Per valid file, the 20 white_player cells with the highest truncated mean white_rank.
+
+    Files with an invalid white_rank cell get no rows; :func:`file_rank_mean_failures` lists them.
+    """
     means = per_file_means(scan_uploads_plain(spark, data_dir), "white_player", "white_rank", "topaveonwhite_rank")
     return top_rows(means, "topaveonwhite_rank", "white_player", 20, by=["file_name"])
 

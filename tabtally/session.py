@@ -15,8 +15,17 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables, set on the context if needed."""
-    sc = spark.sparkContext
+    """The shared folder for checkpoints and written tables, set on the context if needed.
+
+    A remote (Spark Connect) session has no local context; there the setting must be present.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a remote session exposes no SparkContext
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        return configured.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if configured:
         if sc.getCheckpointDir() is None:

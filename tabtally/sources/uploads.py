@@ -38,11 +38,13 @@ HEADER_MARK = "id"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_name``, ``header_line_no`` and ``header`` (final CR removed).
+    """One row per file: ``file_name``, ``header_line_no``, ``header`` (final CR removed) and
+    ``header_first_cell`` (its first cell under the plain reading).
 
     The first line numbers come from a hash aggregate over two narrow columns; the header texts
     are then picked by a join against that per-file table. Only lines numbered at most the
-    largest first-line number are candidates, a filter Parquet can use to skip row groups.
+    largest first-line number are candidates, a filter Parquet can check against row-group and
+    page statistics.
     The result is written to the shared folder so later joins read it, not recompute it.
     """
     starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
