@@ -2,8 +2,12 @@
 
 A table with one row per uploaded file is tiny for a few files and large for millions. It is
 broadcast only after it has been written to the checkpoint folder and its size measured against
-``spark.sql.autoBroadcastJoinThreshold``; above that, the join stays a shuffle join, and Spark's
-adaptive execution splits a skewed key (a file holding a large share of all lines) across tasks.
+``spark.sql.autoBroadcastJoinThreshold``. Above that, the join is a salted shuffle join: each
+row of the big side goes to one of ``salt_buckets`` buckets by a hash of the whole row, and the
+small side is copied into every bucket, so a key holding a large share of the big side (one
+file with a third of all lines) is spread over that many tasks instead of one. Spark's adaptive
+skew handling cannot be relied on here: it declines to split a join whose output partitioning
+a later aggregate reuses.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from pyspark.sql import types as T
 from tabtally.session import materialize
 
 _FIXED_WIDTH = 8
+DEFAULT_SALT_BUCKETS = 32
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
 
 
@@ -58,6 +63,7 @@ def join_small(
     *,
     materialized: bool = False,
     size: int | None = None,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its measured size allows.
 
@@ -71,5 +77,17 @@ def join_small(
     if size is None and limit >= 0:
         size = measured_bytes(small)
     if limit >= 0 and size <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+        return big.join(F.broadcast(small), on, how)
+    return salted_join(big, small, on, how, salt_buckets)
+
+
+def salted_join(
+    big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str, salt_buckets: int
+) -> DataFrame:
+    """A shuffle join on ``on`` plus a salt, with ``small`` copied into every salt bucket."""
+    keys = [on] if isinstance(on, str) else list(on)
+    row_hash = F.xxhash64(*[F.col("`" + c.replace("`", "``") + "`") for c in big.columns])
+    salted_big = big.withColumn("_salt", F.pmod(row_hash, F.lit(salt_buckets)))
+    buckets = F.sequence(F.lit(0).cast("bigint"), F.lit(salt_buckets - 1).cast("bigint"))
+    salted_small = small.withColumn("_salt", F.explode(buckets))
+    return salted_big.join(salted_small, keys + ["_salt"], how).drop("_salt")

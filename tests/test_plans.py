@@ -47,5 +47,6 @@ def test_broadcast_is_refused_above_the_limit(spark, sf001):
     try:
         p = plan(uploads.upload_file_checks(spark, sf001))
         assert "BroadcastHashJoin" not in p
+        assert "_salt" in p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

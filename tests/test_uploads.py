@@ -124,3 +124,35 @@ def test_save_file_winner_counts_lists_each_name_once(spark, sf001):
     names = [r["name"] for r in listing.collect()]
     assert len(names) == len(set(names)) > 0
     assert all(r["value_column"] == "count" and r["key_column"] == "winner" for r in listing.collect())
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+@pytest.fixture()
+def shuffle_joins(spark):
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name,sql", [SQL_CASES[0], SQL_CASES[3], SQL_CASES[7]], ids=["plain", "counts", "top_mean"])
+def test_shuffle_join_path_with_split_hot_file(shuffle_joins, sf001, name, sql):
+    df = getattr(uploads, name)(shuffle_joins, sf001)
+    assert_same(df, duck(sf001), sql)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in final
+    assert "_salt" in final
