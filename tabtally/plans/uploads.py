@@ -364,6 +364,12 @@ def file_count_results(lines: DataFrame, headers: DataFrame, position: int = 2)
     return rows, entries
 
 
+SAVE_FILE_WINNER_COUNTS_SQL = (
+    "SELECT DISTINCT name, 'winner' AS key_column, 'count' AS value_column FROM ("
+    + RESULT_NAMES_SQL + ") WHERE request = 'count'"
+)
+
+
 def _fresh_store(spark: SparkSession) -> ResultStore:
     folder = new_folder(spark, "store")
     return ResultStore.open(spark, "results_" + folder.rsplit("-", 1)[1], folder)

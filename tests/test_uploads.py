@@ -121,6 +121,7 @@ def test_turns_failures_name_first_bad_line(spark, sf001):
 
 def test_save_file_winner_counts_lists_each_name_once(spark, sf001):
     listing = uploads.save_file_winner_counts(spark, sf001)
+    assert_same(listing, duck(sf001), uploads.SAVE_FILE_WINNER_COUNTS_SQL)
     names = [r["name"] for r in listing.collect()]
     assert len(names) == len(set(names)) > 0
     assert all(r["value_column"] == "count" and r["key_column"] == "winner" for r in listing.collect())
