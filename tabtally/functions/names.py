@@ -36,8 +36,8 @@ def is_valid_name(name: Column) -> Column:
 
 
 def file_stem(file_name: Column) -> Column:
-    """The file name up to its first dot (``club1.2024.csv`` gives ``club1``)."""
-    return F.substring_index(file_name, ".", 1)
+    """The file name's last path component up to its first dot (``/up/club1.2024.csv`` gives ``club1``)."""
+    return F.substring_index(F.substring_index(file_name, "/", -1), ".", 1)
 
 
 def result_name(stem: Column, key_header: Column, request: str, value_header: Column | None = None) -> Column:

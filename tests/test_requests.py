@@ -66,3 +66,12 @@ def test_save_request(spark, matches):
     listing = sorted(tuple(r) for r in store.list().collect())
     assert listing == [("matchesidcount", "id_key", "count"), ("matchesturnsave", "turns", "ave")]
     assert [tuple(r) for r in store.read("matchesturnsave").collect()] == [("Ave", "26")]
+
+
+def test_file_stem_uses_the_last_path_component(spark):
+    from pyspark.sql import functions as F
+
+    from tabtally.functions.names import file_stem
+
+    df = spark.createDataFrame([("file:/data/v1.2/club7.2024.csv",), ("club7.csv",), ("noext",)], "f string")
+    assert [r[0] for r in df.select(file_stem(F.col("f"))).collect()] == ["club7", "club7", "noext"]
