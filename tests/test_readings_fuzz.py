@@ -5,6 +5,8 @@ commas, sometimes quoted, sometimes ended by a carriage return; blank lines and
 are mixed in. All of it is made up for the test.
 """
 
+import os
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -38,7 +40,9 @@ def line(draw):
 
 
 files = st.lists(st.lists(line(), min_size=0, max_size=6), min_size=1, max_size=3)
-SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(
+    max_examples=int(os.environ.get("FUZZ_EXAMPLES", "10")), deadline=None, suppress_health_check=list(HealthCheck)
+)
 
 
 def table(spark, generated):
