@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tabtally.operators.dedup import dedup_by_key
 from tabtally.operators.summaries import mean_by_key, top_rows, value_counts
 from tabtally.sources.tables import GAMES_SCHEMA
-from tabtally.streaming.sinks import append_files, keep_latest
+from tabtally.session import materialize
+from tabtally.streaming.sinks import append_files, keep_latest, merge_updates
 
 
 def read_games_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -36,9 +37,28 @@ def stream_mean_rank_by_winner(stream: DataFrame, target: str, checkpoint: str,
 
 
 def stream_top_white_players(stream: DataFrame, target: str, checkpoint: str, k: int = 20, **kw) -> StreamingQuery:
-    """Keep ``target`` holding the ``k`` handles playing white most often so far."""
+    """Keep ``target`` holding the ``k`` handles playing white most often so far.
+
+    Rows only arrive, so counts only grow: a handle outside the current top ``k`` that no row
+    of a micro-batch touches stays outside. Each micro-batch therefore ranks just the handles
+    it changed (update mode) together with the stored leaders, so its cost follows the batch,
+    not the number of handles ever seen. Replaying a batch gives the same leaders.
+    """
     counts = value_counts(stream, "white_player", name="top")
-    return keep_latest(counts, target, checkpoint, shape=lambda b: top_rows(b, "top", "white_player", k), **kw)
+
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        try:
+            leaders = spark.read.parquet(target)
+        except Exception:  # no leaders stored yet
+            leaders = None
+        candidates = changed
+        if leaders is not None:
+            same = leaders["white_player"].eqNullSafe(changed["white_player"])
+            candidates = changed.unionByName(leaders.join(changed, same, "left_anti"))
+        materialize(top_rows(candidates, "top", "white_player", k)).write.mode("overwrite").parquet(target)
+
+    return merge_updates(counts, merge, checkpoint, **kw)
 
 
 def stream_dedup_games(stream: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:

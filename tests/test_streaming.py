@@ -106,3 +106,17 @@ def test_file_counts_stream(spark):
 
 def rows_of_list(rows):
     return sorted(rows, key=str)
+
+
+def test_top_stream_replaces_leaders_across_batches(spark):
+    batches = [
+        [game(1, "white", "p1"), game(2, "white", "p1"), game(3, "white", "p2")],
+        [game(4, "white", "p3"), game(5, "white", "p3"), game(6, "white", "p3")],
+        [game(7, "white", "p2"), game(8, "white", "p2"), game(9, "white", None), game(10, "white", None)],
+    ]
+    landing, target, checkpoint = (new_folder(spark, n) for n in ("landing", "target", "checkpoint"))
+    for rows in batches:
+        spark.createDataFrame(rows, GAMES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        sg.stream_top_white_players(sg.read_games_stream(spark, landing), target, checkpoint, k=2).awaitTermination()
+    got = [tuple(r) for r in spark.read.parquet(target).orderBy(F.desc("top"), "white_player").collect()]
+    assert got == [("p2", 3), ("p3", 3)]
