@@ -192,3 +192,29 @@ def test_crlf_lines_and_first_line_detection(spark, tmp_path):
     plain = scan_csv(spark, path, "plain").orderBy("id")
     assert [tuple(r) for r in plain.collect()] == [("1", "a", "10"), ("2", "b", "20")]
     assert plain.filter(F.col("v").endswith("\r")).count() == 0
+
+
+def test_first_line_found_when_files_split_across_tasks(spark, tmp_path):
+    # Invented rows, made up for the test: two files, one long enough to be split many times.
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    body = "".join(f"{i},{i % 7},{'white' if i % 2 else 'black'}\n" for i in range(1, 400))
+    (folder / "a.csv").write_text("id,turns,winner\n" + body + "id,turns,winner\n")
+    (folder / "b.csv").write_text("id,turns,winner\n1,5,draw\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        lines = read_lines(spark, str(folder / "*.csv"))
+        assert lines.rdd.getNumPartitions() > 4
+        df = scan_csv(spark, str(folder / "*.csv"), "plain")
+        assert df.columns == ["id", "turns", "winner"]
+        assert df.count() == 400
+        assert df.filter("id = 'id'").count() == 0
+        counts = {r["winner"]: r["count"] for r in value_counts(df, "winner").collect()}
+        assert counts == {"white": 200, "black": 199, "draw": 1}
+        quoted = scan_csv(spark, str(folder / "*.csv"), "csv")
+        assert quoted.count() == 401
+        assert drop_header_rows(quoted).count() == 400
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
