@@ -1,6 +1,7 @@
 """Saved results: named summaries kept in a store, then listed, read back and dropped.
 
-A store is a catalog namespace holding two managed tables:
+A store is a catalog namespace holding two tables, each in a fixed folder under the store's
+location:
 
 * ``result_registry(registry_id, table_name, col1_name, col2_name, save_token)``: one row per
   registration, naming the result and its key and value columns;
@@ -45,6 +46,11 @@ STORE_ROWS_SCHEMA = "table_name STRING, row_id BIGINT, key_text STRING, value_te
 OVERALL_LABEL = "Ave"
 
 
+def _sql_text(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _check_identifier(name: str) -> str:
     if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name or "") is None:
         raise ValueError(f"invalid namespace {name!r}")
@@ -157,7 +163,7 @@ def result_rows(
 
 
 class ResultStore:
-    """A registry and saved rows kept as two managed tables in one catalog namespace."""
+    """A registry and saved rows kept as two tables in one catalog namespace."""
 
     def __init__(self, spark: SparkSession, namespace: str):
         self.spark = spark
@@ -167,17 +173,44 @@ class ResultStore:
 
     @classmethod
     def open(cls, spark: SparkSession, namespace: str, location: str | None = None) -> ResultStore:
-        """Open a store, creating the namespace (at ``location`` if given) and its tables if missing."""
+        """Open a store, creating the namespace (at ``location`` if given) and its tables if missing.
+
+        The tables live in fixed folders under the namespace's location, and partitions already
+        there are registered on open, so a store reopened from a new session (or a fresh
+        catalog) over the same folder finds every result saved before.
+        """
         _check_identifier(namespace)
         create = f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`"
         if location:
-            create += " LOCATION '" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            create += " LOCATION " + _sql_text(location)
         spark.sql(create)
         store = cls(spark, namespace)
-        for table, schema in ((store.registry_table, STORE_REGISTRY_SCHEMA), (store.rows_table, STORE_ROWS_SCHEMA)):
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY (save_token)")
+        base = location or store._namespace_location()
+        for table, schema, folder in (
+            (store.registry_table, STORE_REGISTRY_SCHEMA, "result_registry"),
+            (store.rows_table, STORE_ROWS_SCHEMA, "saved_rows"),
+        ):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY (save_token) "
+                f"LOCATION {_sql_text(base.rstrip('/') + '/' + folder)}"
+            )
+            store._recover(table)
         return store
 
+    def _recover(self, table: str) -> None:
+        """Register partitions already in the table's folder; a folder not yet written has none."""
+        try:
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        except Exception as error:
+            if "FileNotFoundException" not in str(error) and "does not exist" not in str(error):
+                raise
+
+    def _namespace_location(self) -> str:
+        for row in self.spark.sql(f"DESCRIBE NAMESPACE EXTENDED `{self.namespace}`").collect():
+            if row[0] == "Location":
+                return row[1]
+        raise RuntimeError(f"namespace {self.namespace} has no location")
+
     def registry(self) -> DataFrame:
         return self.spark.table(self.registry_table)
 
@@ -302,8 +335,11 @@ class ResultStore:
                 self._write(kept, table, sorted(still_there))
 
     def _drop_partition(self, table: str, token: str) -> None:
-        partition = f"PARTITION (save_token = '{_checked_token(token)}')"
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partition}")
+        """Empty one save's partition and unregister it; the emptied folder stays empty if found again."""
+        schema = self.spark.table(table).drop("save_token").schema
+        folder = f"{self._location(table).rstrip('/')}/save_token={_checked_token(token)}"
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (save_token = '{token}')")
         self.spark.sql(f"REFRESH TABLE {table}")
 
     def drop(self, name: str) -> None:

@@ -134,3 +134,17 @@ def test_named_functions_and_id_key(spark, store, matches):
     assert read_result(store, "matchesidcount").columns == ["id_key", "count"]
     drop_result(store, "matchesidcount")
     assert list_results(store).count() == 0
+
+
+def test_reopened_store_keeps_saves_and_drops(spark, matches):
+    folder = new_folder(spark, "store")
+    first = ResultStore.open(spark, "keep_" + folder.rsplit("-", 1)[1], folder)
+    first.save(*result_rows(value_counts(matches, "winner"), "kept", "winner", "count"))
+    first.save(*result_rows(value_counts(matches, "turns"), "gone", "turns", "count"))
+    first.drop("gone")
+    # A second namespace over the same folder stands in for a new session's empty catalog.
+    again = ResultStore.open(spark, "again_" + folder.rsplit("-", 1)[1], folder)
+    assert listing(again) == [("kept", "winner", "count")]
+    assert sorted(tuple(r) for r in again.read("kept").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
+    again.save(*result_rows(value_counts(matches, "id"), "kept", "id", "count"))
+    assert sorted(tuple(r) for r in again.read("kept").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
