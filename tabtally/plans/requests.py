@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import posixpath
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tabtally.functions.names import clean_name_text
@@ -38,18 +40,21 @@ def _check(op: str, value: ColumnRef | None) -> None:
         raise ValueError("request 'topave' takes a key and a value column")
 
 
-def answer(df: DataFrame, op: str, key: ColumnRef, value: ColumnRef | None = None) -> DataFrame:
-    """The result of one request over ``df``."""
+def answer(
+    df: DataFrame, op: str, key: ColumnRef, value: ColumnRef | None = None, *, by: Sequence[str] = ()
+) -> DataFrame:
+    """The result of one request over ``df``, per group of the ``by`` columns when given
+    (for example ``by=["file_name"]`` over a plain reading answers it for every file at once)."""
     _check(op, value)
     if op == "count":
-        return value_counts(df, key)
+        return value_counts(df, key, by=by)
     if op == "top":
-        return top_values(df, key)
+        return top_values(df, key, by=by)
     if op == "topave":
-        return top_by_mean(df, key, value)
+        return top_by_mean(df, key, value, by=by)
     if value is None:
-        return column_mean(df, key)
-    return mean_by_key(df, key, value)
+        return column_mean(df, key, by=by)
+    return mean_by_key(df, key, value, by=by)
 
 
 def request_columns(df: DataFrame, op: str, key: ColumnRef, value: ColumnRef | None = None) -> tuple[str, str, str]:

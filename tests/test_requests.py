@@ -75,3 +75,18 @@ def test_file_stem_uses_the_last_path_component(spark):
 
     df = spark.createDataFrame([("file:/data/v1.2/club7.2024.csv",), ("club7.csv",), ("noext",)], "f string")
     assert [r[0] for r in df.select(file_stem(F.col("f"))).collect()] == ["club7", "club7", "noext"]
+
+
+def test_answer_per_file(spark):
+    from tabtally.sources.tables import UPLOAD_LINES_SCHEMA
+    from tabtally.sources.uploads import file_headers, plain_reading
+
+    header = "id,turns,winner,white_rank,black_rank,white_player,opening"
+    rows = [("a.csv", 1, header), ("a.csv", 2, "1,30,white,1500,1400,p1,x"), ("a.csv", 3, "2,31,white,1600,1400,p2,x"),
+            ("b.csv", 1, header), ("b.csv", 2, "1,9,draw,1000,1001,p1,y")]
+    lines = spark.createDataFrame(rows, UPLOAD_LINES_SCHEMA)
+    plain = plain_reading(lines, file_headers(lines))
+    got = sorted(tuple(r) for r in answer(plain, "ave", "winner", "white_rank", by=["file_name"]).collect())
+    assert got == [("a.csv", "white", 1550), ("b.csv", "draw", 1000)]
+    means = sorted(tuple(r) for r in answer(plain, "ave", "turns", by=["file_name"]).collect())
+    assert means == [("a.csv", 30), ("b.csv", 9)]
