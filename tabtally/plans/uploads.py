@@ -380,3 +380,21 @@ def save_file_winner_counts(spark: SparkSession, data_dir: str, store: ResultSto
     store = store or _fresh_store(spark)
     store.save(*file_count_results(*_lines(spark, data_dir)))
     return store.list()
+
+
+RESULT_NAME_COLLISIONS_SQL = (
+    "SELECT name, COUNT(*) AS files, MIN(file_name) AS kept_file FROM (" + RESULT_NAMES_SQL + ") "
+    "WHERE request = 'count' GROUP BY name HAVING COUNT(*) > 1"
+)
+
+
+def result_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived count-result names shared by several files: ``name``, ``files`` and ``kept_file``,
+    the file whose counts a per-file save keeps (the smallest file name); the others are skipped.
+    """
+    names = result_names(spark, data_dir).filter(F.col("request") == "count")
+    return (
+        names.groupBy("name")
+        .agg(F.count(F.lit(1)).alias("files"), F.min("file_name").alias("kept_file"))
+        .filter(F.col("files") > 1)
+    )

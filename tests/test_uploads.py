@@ -15,6 +15,7 @@ SQL_CASES = [
     ("file_turns_mean", uploads.FILE_TURNS_MEAN_SQL),
     ("file_rank_mean_by_winner", uploads.FILE_RANK_MEAN_BY_WINNER_SQL),
     ("file_top_players_by_mean_rank", uploads.FILE_TOP_PLAYERS_BY_MEAN_RANK_SQL),
+    ("result_name_collisions", uploads.RESULT_NAME_COLLISIONS_SQL),
 ]
 
 
@@ -157,3 +158,22 @@ def test_shuffle_join_path_with_split_hot_file(shuffle_joins, sf001, name, sql):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in final
     assert "_salt" in final
+
+
+def test_colliding_names_keep_the_smallest_file(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tabtally.session import new_folder
+    from tabtally.sources.results import ResultStore
+
+    folder = new_folder(spark, "store")
+    store = ResultStore.open(spark, "collide_" + folder.rsplit("-", 1)[1], folder)
+    uploads.save_file_winner_counts(spark, sf001, store)
+    collisions = uploads.result_name_collisions(spark, sf001).collect()
+    assert collisions
+    counts = uploads.file_winner_counts(spark, sf001)
+    for c in collisions:
+        kept = counts.filter(F.col("file_name") == c["kept_file"]).collect()
+        expected = sorted((r["winner"] or "", str(r["count"])) for r in kept)
+        got = sorted((r[0] or "", r[1]) for r in store.read(c["name"]).collect())
+        assert got == expected
