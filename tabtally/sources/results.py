@@ -9,7 +9,9 @@ location:
   result as text, numbered in the result's order.
 
 Each saved result is the slice of ``saved_rows`` under its name, so saving the summaries of
-thousands of files is one distributed write rather than one table and one job per file.
+thousands of files is one distributed write rather than one table and one job per file. Both
+tables are partitioned by save; opening a store registers the partitions already in its
+folders, so saved results outlive the session that wrote them.
 
 The first save of a name wins: saving under a registered name writes nothing and raises no
 error. Names are compared lower-cased and must hold only ``a-z``, ``0-9`` and ``_``.
