@@ -299,12 +299,13 @@ class ResultStore:
     def read(self, name: str) -> DataFrame:
         """One saved result as key and value text, in saved order; raises if it is not saved."""
         check_name(name)
-        entry = self.list().filter(F.col("name") == name).first()
+        registry = self.registry().filter(F.lower("table_name") == name)
+        named_rows = self.rows().filter(F.lower("table_name") == name)
+        entry = listed_results(registry, named_rows).first()
         if entry is None:
             raise KeyError(f"no saved result named {name!r}")
-        winner = winning_entries(self.registry().filter(F.lower("table_name") == name)).first()
-        mine = (F.lower("table_name") == name) & F.col("save_token").eqNullSafe(winner["save_token"])
-        rows = self.rows().filter(mine)
+        winner = winning_entries(registry).first()
+        rows = named_rows.filter(F.col("save_token").eqNullSafe(winner["save_token"]))
         return rows.orderBy("row_id").select(
             F.col("key_text").alias(entry["key_column"]), F.col("value_text").alias(entry["value_column"])
         )
