@@ -57,10 +57,8 @@ def select_columns(df: DataFrame, *refs: ColumnRef) -> DataFrame:
 
 def list_columns(df: DataFrame) -> DataFrame:
     """One row per column of ``df``: its zero-based ``position`` and its ``name``."""
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(i, n) for i, n in enumerate(df.columns)], "position INT, name STRING"
-    )
+    names = F.array(*[F.lit(n) for n in df.columns]) if df.columns else F.array().cast("array<string>")
+    return df.sparkSession.range(1).select(F.posexplode(names).alias("position", "name"))
 
 
 def drop_header_rows(df: DataFrame, ref: ColumnRef | None = None) -> DataFrame:
