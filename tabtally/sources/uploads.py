@@ -91,10 +91,11 @@ def plain_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = U
     header itself included) and true otherwise; NULL first cells are kept.
     """
     joined = with_headers(lines, headers)
-    text = strip_final_cr(F.col("line"))
-    cells = split_plain(text)
-    kept = ~F.get(cells, 0).eqNullSafe(F.col("header_first_cell"))
-    with_cells = joined.select("file_name", "line_no", kept.alias("kept"), cells.alias("_cells"))
+    # Split once per line; the generator keeps later filters from repeating the split.
+    cells = split_plain(strip_final_cr(F.col("line")))
+    split = joined.select("file_name", "line_no", "header_first_cell", F.explode(F.array(cells)).alias("_cells"))
+    kept = ~F.get(F.col("_cells"), 0).eqNullSafe(F.col("header_first_cell"))
+    with_cells = split.select("file_name", "line_no", kept.alias("kept"), "_cells")
     return with_cells.select(
         "file_name",
         "line_no",
@@ -113,15 +114,24 @@ def quoted_reading(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     joined = with_headers(lines, headers)
     text = strip_final_cr(F.col("line"))
     rows = joined.filter((F.col("line_no") != F.col("header_line_no")) & (text != ""))
-    parsed = rows.select("file_name", "line_no", split_quoted(text, columns).alias("_cells"))
-    return parsed.select("file_name", "line_no", *[F.col("_cells").getField(c).alias(c) for c in columns])
+    return rows.select("file_name", "line_no", _parsed_cells(text, columns))
+
+
+def _parsed_cells(text: Column, columns: Sequence[str]) -> Column:
+    """The quoted cells of ``text`` as columns, parsed once per line.
+
+    The parse is produced by a generator (``inline`` of a one-element array) so that later
+    filters on the cells cannot be pushed below it, which would repeat the parse at every
+    reference to a cell.
+    """
+    return F.inline(F.array(split_quoted(text, columns)))
 
 
-def _rejection(cells: Column) -> Column:
+def _rejection() -> Column:
     """The reason a data line is rejected, or NULL when every integer cell is valid."""
     reason = F.lit(None).cast("string")
     for name in reversed(INTEGER_COLUMNS):
-        cell = cells.getField(name)
+        cell = F.col(name)
         reason = (
             F.when(cell.isNull(), F.lit(f"missing {name}"))
             .when(integer_or_null(cell).isNull(), F.lit(f"invalid {name}"))
@@ -139,27 +149,24 @@ def classify_lines(lines: DataFrame, headers: DataFrame, columns: Sequence[str]
     """
     joined = with_headers(lines, headers)
     text = strip_final_cr(F.col("line"))
-    cells = split_quoted(text, columns)
     staged = joined.select(
-        "file_name", "line_no", "line", "header_line_no", text.alias("_text"), cells.alias("_cells")
+        "file_name", "line_no", "line", "header_line_no", text.alias("_text"), _parsed_cells(text, columns)
     )
-    c = F.col("_cells")
-    reason = _rejection(c)
+    reason = _rejection()
     kind = (
         F.when(F.col("line_no") == F.col("header_line_no"), F.lit("first"))
         .when(F.col("_text") == "", F.lit("blank"))
-        .when(c.getField(columns[0]).eqNullSafe(F.lit(HEADER_MARK)), F.lit("header"))
+        .when(F.col(columns[0]).eqNullSafe(F.lit(HEADER_MARK)), F.lit("header"))
         .when(reason.isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("accepted"))
     )
-    typed = [
-        (integer_or_null(c.getField(n)) if n in INTEGER_COLUMNS else c.getField(n)).alias(n) for n in columns
-    ]
-    return staged.select(
+    typed = [(integer_or_null(F.col(n)) if n in INTEGER_COLUMNS else F.col(n)).alias(n) for n in columns]
+    with_kind = staged.select("file_name", "line_no", "line", kind.alias("kind"), reason.alias("_reason"), *typed)
+    return with_kind.select(
         "file_name",
         "line_no",
         "line",
-        kind.alias("kind"),
-        F.when(kind == "rejected", reason).alias("reason"),
-        *typed,
+        "kind",
+        F.when(F.col("kind") == "rejected", F.col("_reason")).alias("reason"),
+        *columns,
     )
