@@ -50,3 +50,12 @@ def test_broadcast_is_refused_above_the_limit(spark, sf001):
         assert "_salt" in p
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_each_line_is_parsed_once(spark, sf001):
+    rejects = plan(uploads.upload_rejects(spark, sf001))
+    assert rejects.count("from_csv(") == 1
+    no_headers = plan(uploads.drop_upload_header_rows(spark, sf001))
+    assert no_headers.count("from_csv(") == 1
+    plain = plan(uploads.file_winner_counts(spark, sf001))
+    assert plain.count("split(") == 1
