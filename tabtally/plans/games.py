@@ -278,3 +278,55 @@ def winner_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("winner") != outcome, 1)).alias("variant_rows"),
     )
+
+
+PLAYER_RESULTS_SQL = (
+    "WITH g AS (SELECT DISTINCT game_id, white_player, black_player, lower(trim(winner, ' ')) AS w FROM games), "
+    "s AS (SELECT white_player AS handle, 1 AS as_white, 0 AS as_black, "
+    "CASE w WHEN 'white' THEN 'win' WHEN 'black' THEN 'loss' WHEN 'draw' THEN 'draw' END AS outcome FROM g "
+    "UNION ALL SELECT black_player, 0, 1, "
+    "CASE w WHEN 'black' THEN 'win' WHEN 'white' THEN 'loss' WHEN 'draw' THEN 'draw' END FROM g) "
+    "SELECT handle, CAST(SUM(as_white) AS BIGINT) AS games_as_white, CAST(SUM(as_black) AS BIGINT) AS games_as_black, "
+    "COUNT(*) FILTER (WHERE outcome = 'win') AS wins, COUNT(*) FILTER (WHERE outcome = 'loss') AS losses, "
+    "COUNT(*) FILTER (WHERE outcome = 'draw') AS draws FROM s WHERE handle IS NOT NULL GROUP BY handle"
+)
+
+
+def player_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per handle (exact text): games as white and as black, and wins, losses and draws.
+
+    Each distinct game counts once (repeated deliveries are copies). The winner is read after
+    trimming spaces and lower-casing; a game whose winner is NULL or unrecognised counts as
+    played but not as a win, loss or draw. Every game gives one row per side, aggregated per
+    handle in one pass, so a handle in a large share of games costs one row per task before the
+    shuffle.
+    """
+    g = games(spark, data_dir).select("game_id", "white_player", "black_player", "winner").distinct()
+    w = F.lower(F.trim(F.col("winner")))
+
+    def side(player: str, colour: str, other: str):
+        outcome = F.when(w == colour, "win").when(w == other, "loss").when(w == "draw", "draw")
+        return F.struct(
+            F.col(player).alias("handle"),
+            F.lit(1 if colour == "white" else 0).alias("as_white"),
+            F.lit(1 if colour == "black" else 0).alias("as_black"),
+            outcome.alias("outcome"),
+        )
+
+    # Both sides of a game come from one row, so the games are read and de-duplicated once.
+    sides = g.select(F.inline(F.array(side("white_player", "white", "black"), side("black_player", "black", "white"))))
+
+    def n(outcome: str):
+        return F.count(F.when(F.col("outcome") == outcome, 1))
+
+    return (
+        sides.filter(F.col("handle").isNotNull())
+        .groupBy("handle")
+        .agg(
+            F.sum("as_white").cast("bigint").alias("games_as_white"),
+            F.sum("as_black").cast("bigint").alias("games_as_black"),
+            n("win").alias("wins"),
+            n("loss").alias("losses"),
+            n("draw").alias("draws"),
+        )
+    )

@@ -21,6 +21,7 @@ CASES = [
     ("save_game_summaries", games.SAVE_GAME_SUMMARIES_SQL),
     ("late_games_by_source_file", games.LATE_GAMES_BY_SOURCE_FILE_SQL),
     ("winner_spellings", games.WINNER_SPELLINGS_SQL),
+    ("player_results", games.PLAYER_RESULTS_SQL),
 ]
 
 
