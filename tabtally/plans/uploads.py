@@ -112,8 +112,10 @@ RESULT_NAMES_SQL = (
 
 def result_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved-result name of each file for each of the five requests."""
-    headers = file_headers(upload_lines(spark, data_dir))
-    cells = split_plain(F.col("header"))
+    headers = file_headers(upload_lines(spark, data_dir)).select(
+        "file_name", F.explode(F.array(split_plain(F.col("header")))).alias("_cells")
+    )
+    cells = F.col("_cells")
     stem = file_stem(F.col("file_name"))
     per_request = [
         F.struct(
