@@ -61,6 +61,40 @@ def stream_top_white_players(stream: DataFrame, target: str, checkpoint: str, k:
     return merge_updates(counts, merge, checkpoint, **kw)
 
 
+def drop_copies_in_task(stream: DataFrame, key: str = "game_id") -> DataFrame:
+    """Keep the first row per ``key`` within each task's input, before any shuffle.
+
+    Works on whole Arrow batches (a group-by on the key and a membership test against the keys
+    the task has already passed on), so copies of one game that make up a large share of a
+    micro-batch reach the shuffle at most once per task.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def firsts(batches):
+        seen = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch]).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            keep = table.group_by(key, use_threads=False).aggregate([("_row", "min")]).column("_row_min")
+            rows = pc.take(keep, pc.sort_indices(keep))
+            chosen = table.take(rows).drop_columns(["_row"])
+            if seen is not None:
+                chosen = chosen.filter(pc.invert(pc.is_in(chosen.column(key), value_set=seen)))
+            new_keys = chosen.column(key).combine_chunks()
+            seen = new_keys if seen is None else pa.concat_arrays([seen, new_keys])
+            yield from chosen.to_batches()
+
+    return stream.mapInArrow(firsts, stream.schema)
+
+
 def stream_dedup_games(stream: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Append each game to ``target`` the first time its game_id arrives, however late a copy comes."""
-    return append_files(dedup_by_key(stream, ["game_id"]), target, checkpoint, **kw)
+    """Append each game to ``target`` the first time its game_id arrives, however late a copy comes.
+
+    Copies are first dropped inside each task, then a stateful de-duplication keyed by game_id
+    (its state holds every id seen) drops copies across tasks and micro-batches.
+    """
+    deduped = dedup_by_key(drop_copies_in_task(stream), ["game_id"])
+    return append_files(deduped, target, checkpoint, **kw)

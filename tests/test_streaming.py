@@ -120,3 +120,15 @@ def test_top_stream_replaces_leaders_across_batches(spark):
         sg.stream_top_white_players(sg.read_games_stream(spark, landing), target, checkpoint, k=2).awaitTermination()
     got = [tuple(r) for r in spark.read.parquet(target).orderBy(F.desc("top"), "white_player").collect()]
     assert got == [("p2", 3), ("p3", 3)]
+
+
+def test_copies_are_dropped_inside_each_task(spark):
+    hot = [game(7, "white", "p1")] * 50
+    rows = hot + [game(i, "black", "p2") for i in range(100, 110)] + [game(100, "black", "p2")]
+    df = spark.createDataFrame(rows, GAMES_SCHEMA).coalesce(1)
+    out = sg.drop_copies_in_task(df)
+    got = sorted(r["game_id"] for r in out.collect())
+    assert got == [7] + list(range(100, 110))
+    spread = spark.createDataFrame(rows, GAMES_SCHEMA).repartition(3)
+    assert sg.drop_copies_in_task(spread).select("game_id").distinct().count() == 11
+    assert sg.drop_copies_in_task(spread).count() <= 3 * 11
