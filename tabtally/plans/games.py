@@ -330,3 +330,20 @@ def player_results(spark: SparkSession, data_dir: str) -> DataFrame:
             n("draw").alias("draws"),
         )
     )
+
+
+RATED_SHARE_BY_OPENING_SQL = (
+    "SELECT opening, COUNT(*) AS games, COUNT(*) FILTER (WHERE rated) AS rated_games, "
+    "CAST(COUNT(*) FILTER (WHERE rated) AS DOUBLE) / COUNT(*) AS rated_share FROM games GROUP BY opening"
+)
+
+
+def rated_share_by_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per opening (exact text, NULL one key): rows, rated rows and the rated share, to spot
+    openings played mostly in unrated games. Repeated rows count each time."""
+    g = games(spark, data_dir)
+    rated = F.count(F.when(F.col("rated"), 1))
+    total = F.count(F.lit(1))
+    return g.groupBy("opening").agg(
+        total.alias("games"), rated.alias("rated_games"), (rated / total).alias("rated_share")
+    )

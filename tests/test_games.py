@@ -22,6 +22,7 @@ CASES = [
     ("late_games_by_source_file", games.LATE_GAMES_BY_SOURCE_FILE_SQL),
     ("winner_spellings", games.WINNER_SPELLINGS_SQL),
     ("player_results", games.PLAYER_RESULTS_SQL),
+    ("rated_share_by_opening", games.RATED_SHARE_BY_OPENING_SQL),
 ]
 
 
