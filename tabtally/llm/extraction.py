@@ -130,7 +130,7 @@ def traits(element: Element) -> tuple[str, ...]:
 
 
 #: Least chance of each trait under either label: telling traits may be rare, the rest is never decisive.
-LEAST = {"tag": 1e-4, "hint": 1e-4, "links": 0.05, "length": 0.2}
+LEAST = {"tag": 1e-4, "hint": 1e-4, "links": 0.2, "length": 0.2}
 #: Least chance of another label than the parent's: articles hold surroundings (forms, reader comments) more readily than the reverse.
 LEAST_TURNS = np.array([[0.5, 0.02], [0.2, 0.5]])
 #: Chances of a hint that pages with a marked article seldom need.
