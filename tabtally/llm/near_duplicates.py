@@ -3,13 +3,14 @@
 A text is a weighted set: its runs of five words, each weighing how often it occurs. Darts are thrown
 at every element's weight by hashing alone, so equal regions of two sets catch equal darts. Each of
 the signature's coordinates keeps its earliest dart; two signatures agree in a coordinate with the
-probability of the sets' weighted Jaccard similarity. Documents that share a band of coordinates
-are compared exactly with the band's first document, the rest of them with the first of the rest,
-and so on until each has matched or been the first. Matching pairs are linked into groups.
+probability of the sets' weighted Jaccard similarity. Documents that share a band of coordinates are
+sorted by the next band and streamed: each meets the recent ones and those that stand for earlier
+clusters, and is paired once with every cluster that its signature resembles, never with all members.
+Pairs are then compared exactly, and those that are similar enough are linked into groups.
 
 Defined results: texts with the same words are one group; a text without any word is a group of its
-own; rows that share a doc_id count as one document and join the groups of all its texts; rows
-without a doc_id are left out.
+own; rows that share a doc_id count as one document, which joins the copies of each of its texts and
+is compared by the smallest; rows without a doc_id are left out.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from tabtally.sources.tables import read_table
 WORDS = WordHashes()
 SHINGLE, SIMILARITY = 5, 0.8
 BANDS, BAND_SIZE = 24, 5
+#: Share of equal coordinates from which two documents may be, and almost surely are, similar.
+MAYBE, SURE = 0.68, 0.86
+RECENT = 256
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,7 +95,8 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """`doc_id, content, bands`: a digest of the words, and the keys to meet similar documents under."""
+    """`doc_id, content, signature, bands`: a digest of the words, a byte per coordinate, and the keys
+    to meet similar documents under."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -101,30 +106,95 @@ def signatures(documents: DataFrame) -> DataFrame:
                 yield pd.DataFrame({
                     "doc_id": pd.Series([doc_id for doc_id, _ in rows], dtype="int64"),
                     "content": pd.Series([xxhash.xxh3_128_digest(hashes.tobytes()) for _, hashes in rows], dtype=object),
+                    "signature": pd.Series([(signature >> np.uint64(40)).astype(np.uint8).tobytes() for signature in signed], dtype=object),
                     "bands": pd.Series([band_keys(signature) for signature in signed], dtype=object),
                 })
 
-    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(sign, "doc_id long, content binary, bands array<long>")
+    return documents.select("doc_id", "text").where("doc_id is not null").mapInPandas(
+        sign, "doc_id long, content binary, signature binary, bands array<long>"
+    )
+
+
+class Cluster:
+    """Documents of one band so far: the last RECENT ones, and one for each earlier cluster."""
+
+    def __init__(self) -> None:
+        self.ids, self.names = np.zeros(2 * RECENT, np.int64), np.zeros(2 * RECENT, np.int64)
+        self.signatures, self.used = np.zeros((2 * RECENT, BANDS * BAND_SIZE), np.uint8), 0
+
+    def meet(self, doc_id: int, signature: np.ndarray) -> list[int]:
+        """The most similar document of each cluster that this one may belong to; then add it."""
+        n = self.used
+        alike = (self.signatures[:n] == signature).mean(axis=1)
+        near = np.flatnonzero(alike >= MAYBE)
+        near = near[np.argsort(-alike[near], kind="stable")]
+        _, best = np.unique(self.names[near], return_index=True)
+        chosen = near[best]
+        sure = self.names[chosen[alike[chosen] >= SURE]]
+        name = sure.min() if len(sure) else doc_id
+        if len(sure) > 1:
+            self.names[:n][np.isin(self.names[:n], sure)] = name
+        found = self.ids[chosen].tolist()
+        if n == len(self.ids):
+            self.forget()
+        self.ids[self.used], self.names[self.used], self.signatures[self.used] = doc_id, name, signature
+        self.used += 1
+        return found
+
+    def forget(self) -> None:
+        """Keep the first document of each earlier cluster, and the recent ones."""
+        old = self.used - RECENT
+        _, firsts = np.unique(self.names[:old], return_index=True)
+        kept = np.concatenate([firsts, np.arange(old, self.used)])
+        room = max(len(self.ids), 2 * len(kept)) - len(kept)
+        self.ids, self.names, self.signatures = (np.concatenate([x[kept], np.zeros((room, *x.shape[1:]), x.dtype)]) for x in (self.ids, self.names, self.signatures))
+        self.used = len(kept)
+
+
+def candidate_pairs(signed: DataFrame) -> DataFrame:
+    """Distinct `a, b` pairs of documents that share a band and whose signatures are alike."""
+    bands = signed.select("doc_id", F.posexplode("bands").alias("at", "band"), F.col("bands")).select(
+        "doc_id", "band", F.col("bands")[(F.col("at") + 1) % BANDS].alias("next"))
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    rows = bands.join(shared, "band").join(signed.select("doc_id", "signature"), "doc_id")
+
+    def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        band = met = None
+        for batch in batches:
+            pairs = []
+            for own, doc_id, signature in batch[["band", "doc_id", "signature"]].itertuples(index=False):
+                if own != band:
+                    band, met = own, Cluster()
+                pairs.extend((doc_id, other) for other in met.meet(doc_id, np.frombuffer(signature, np.uint8)) if other != doc_id)
+            yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
+    # Ranges over both keys let several tasks share a band that very many documents have in common.
+    dealt = materialize(rows).repartitionByRange("band", "next").sortWithinPartitions("band", "next", "doc_id")
+    return dealt.mapInPandas(stream, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+
+def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The `a, b` pairs whose texts' weighted sets have a Jaccard similarity of at least SIMILARITY."""
 
     @F.pandas_udf("binary")
     def cells(column: pd.Series) -> pd.Series:
-        return pd.Series([np.unique(unit_cells(*weighted_set(WORDS.of(text)))[0]).tobytes() for text in column], dtype=object)
+        found = (weighted_set(WORDS.of(text)) for text in column)
+        return pd.Series([np.unique(unit_cells(*x)[0] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for x in found], dtype=object)
 
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
         for x, y in zip(left, right, strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
+            x, y = np.frombuffer(x, "V5"), np.frombuffer(y, "V5")
+            shared = len(set(x.tolist()).intersection(y.tolist()))
             found.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
         return pd.Series(found, dtype=bool)
 
+    spark = documents.sparkSession
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(needed, "doc_id", "left_semi").select("doc_id", cells("text").alias("cells"))
+    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts.select("doc_id", cells("text").alias("cells")).write.parquet(folder := new_folder(spark, "sets"))
+    sets = spark.read.parquet(folder)
     return (
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         .where(close("left", "right")).select("a", "b")
@@ -163,26 +233,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     signatures(documents).write.parquet(folder := new_folder(spark, "signatures"))
     signed = spark.read.parquet(folder)
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("first"))
-    distinct = signed.join(firsts, "content").where("doc_id = first").dropDuplicates(["doc_id", "content"])
-    texts = documents.select("doc_id", "text").where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
-    waiting = distinct.select("doc_id", F.explode("bands").alias("band"))
-    links = None
-    while True:
-        leaders = waiting.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count_distinct("doc_id").alias("n")).where("n > 1").drop("n")
-        met = materialize(waiting.join(leaders, "band").where("doc_id <> leader"))
-        if met.isEmpty():
-            break
-        pairs = met.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct()
-        found = materialize(similar(pairs, texts))
-        links = found if links is None else links.union(found)
-        waiting = met.join(found.toDF("doc_id", "leader"), ["doc_id", "leader"], "left_anti").drop("leader")
-    copies = signed.join(firsts, "content").select("doc_id", "first").distinct()
-    every = copies.where("doc_id <> first").toDF("a", "b")
-    groups = components(every if links is None else every.union(links))
-    ends = None if links is None else links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
-    result = documents.select("doc_id").where("doc_id is not null").distinct().join(groups.toDF("doc_id", "group"), "doc_id", "left")
-    result = result.withColumn("group_id", F.coalesce("group", "doc_id")).drop("group")
-    return result.withColumn("links", F.lit(0).cast("long")) if ends is None else result.join(ends, "doc_id", "left").select("doc_id", "group_id", F.coalesce("count", F.lit(0)).alias("links"))
+    copies = materialize(signed.select("doc_id", "content").join(firsts, "content").select("doc_id", "first").distinct())
+    distinct = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    links = materialize(similar(materialize(candidate_pairs(distinct)), documents))
+    groups = components(copies.where("doc_id <> first").toDF("a", "b").union(links))
+    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
+    every = documents.select("doc_id").where("doc_id is not null").distinct()
+    return every.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(ends, "doc_id", "left").select(
+        "doc_id", F.coalesce("group", "doc_id").alias("group_id"), F.coalesce("links", F.lit(0)).alias("links")
+    )
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
