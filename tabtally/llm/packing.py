@@ -28,6 +28,8 @@ from tabtally.sources.tables import read_table
 ROOM = 4096
 STEP = 24
 SENTENCE_COST, WORD_COST = 4, 12
+#: A document with a longer word than this may also be cut at its multiples.
+LONG_WORD = 128
 # Characters that Python's split() takes for white space and tokenizers do not.
 CONTROLS = "\x1c\x1d\x1e\x1f"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -87,7 +89,7 @@ class Encoder:
         return ids, ends, self.closes[codes]
 
 
-def places(length: int, ends: np.ndarray, closes: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+def places(length: int, ends: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a document of `length` tokens may be cut, and each cut's cost; its own end costs nothing.
 
     Of every STEP tokens the last sentence end counts, else the last word end.
@@ -101,8 +103,8 @@ def places(length: int, ends: np.ndarray, closes: np.ndarray, room: int) -> tupl
     else:
         costs = np.empty(0, np.int64)
     at = np.append(ends, length)
-    if np.diff(at, prepend=0).max() > room // 2:
-        more = np.setdiff1d(np.arange(room // 2, length, room // 2), at)
+    if np.diff(at, prepend=0).max() > LONG_WORD:
+        more = np.setdiff1d(np.arange(LONG_WORD, length, LONG_WORD), at)
         order = np.argsort(at := np.concatenate([ends, more, [length]]))
         return at[order], np.concatenate([costs, np.full(len(more), 4 * WORD_COST), [0]])[order]
     return at, np.append(costs, 0)
@@ -160,7 +162,7 @@ def pieces(documents: Iterator[tuple[int, str | None]], encoder: Encoder, end_id
     for doc_id, text in documents:
         ids, ends, closes = encoder.encode(text)
         ids = np.append(ids, np.uint32(end_id))
-        where, price = places(len(ids), ends, closes, room)
+        where, price = places(len(ids), ends, closes)
         waiting.append((doc_id, ids, end))
         at.extend((where + end).tolist())
         costs.extend(price.tolist())
