@@ -12,6 +12,9 @@ the lines are never grouped by file, so one very large file does not end up in o
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from tabtally.session import materialize, new_folder
 from tabtally.sources.results import ResultStore
 from tabtally.sources.tables import upload_lines
 from tabtally.sources.uploads import (
+    INTEGER_COLUMNS,
     UPLOAD_COLUMNS,
     classify_lines,
     file_headers,
@@ -159,41 +163,59 @@ def accepted_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return classified.filter(F.col("kind") == "accepted").select(*ACCEPTED_COLUMNS)
 
 
-def ingested_files(spark: SparkSession, target: str) -> DataFrame | None:
-    """Names of the files already ingested into ``target``; None when nothing was written yet."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``; empty when nothing was written there yet.
+
+    Any other failure to read it is raised, since taking it for "nothing" would ingest files again.
+    """
     try:
-        return spark.read.parquet(f"{target}/status=file").select("file_name")
-    except Exception:  # the target has no file manifest yet
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def ingested_files(spark: SparkSession, target: str) -> DataFrame:
+    """``file_name, run``: the files ingested into ``target`` and the run that brought each."""
+    return _stored(spark, f"{target}/files", "file_name STRING, run STRING")
 
 
 def ingest_uploads(lines: DataFrame, target: str) -> None:
     """Append accepted and rejected lines of files not yet ingested to the dataset at ``target``.
 
-    One write, partitioned by ``status``, lands the accepted rows (``accepted``), the rejected
-    lines with their reasons (``rejected``) and one manifest row per file (``file``, from its
-    header line), so a file is either fully ingested or not at all. A rerun reads only the
-    manifest partition and skips files already present.
+    Each run writes its rows under its own id, the rejected lines with their reasons, and then lists
+    its files. Only rows of listed runs are ever read, so a run that stops half-way leaves nothing
+    behind that counts, and its files are ingested by the next run.
     """
-    done = ingested_files(lines.sparkSession, target)
-    if done is not None:
-        lines = join_small(lines, done, "file_name", "left_anti")
-    classified = classify_lines(lines, file_headers(lines))
-    status = F.when(F.col("kind") == "first", F.lit("file")).otherwise(F.col("kind"))
-    out = classified.filter(F.col("kind").isin("accepted", "rejected", "first")).select(
-        *ACCEPTED_COLUMNS, "line", "reason", status.alias("status")
+    spark, run = lines.sparkSession, f"run-{uuid.uuid4().hex}"
+    lines = join_small(lines, ingested_files(spark, target).select("file_name"), "file_name", "left_anti")
+    headers = file_headers(lines)
+    classified = classify_lines(lines, headers)
+    raw = F.when(F.col("kind") == "rejected", F.col("line")).alias("line")
+    rows = classified.filter(F.col("kind").isin("accepted", "rejected")).select(
+        *ACCEPTED_COLUMNS, raw, "reason", F.lit(run).alias("run"), F.col("kind").alias("status")
     )
-    out.write.mode("append").partitionBy("status").parquet(target)
+    rows.write.mode("append").partitionBy("run", "status").parquet(f"{target}/rows")
+    # One file, so that a run is listed as a whole or not at all.
+    headers.select("file_name", F.lit(run).alias("run")).coalesce(1).write.mode("append").parquet(f"{target}/files")
+
+
+def _ingested_rows(spark: SparkSession, target: str, status: str) -> DataFrame:
+    whole = {"line_no", *INTEGER_COLUMNS}
+    columns = [f"{name} {'BIGINT' if name in whole else 'STRING'}" for name in (*ACCEPTED_COLUMNS, "line", "reason", "run", "status")]
+    rows = _stored(spark, f"{target}/rows", ", ".join(columns)).filter(F.col("status") == status)
+    return join_small(rows, ingested_files(spark, target).select("run").distinct(), "run", "left_semi")
 
 
 def accepted_table(spark: SparkSession, target: str) -> DataFrame:
     """The accepted rows of an ingest target."""
-    return spark.read.parquet(f"{target}/status=accepted").select(*ACCEPTED_COLUMNS)
+    return _ingested_rows(spark, target, "accepted").select(*ACCEPTED_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, target: str) -> DataFrame:
     """The rejected lines of an ingest target, with reasons."""
-    return spark.read.parquet(f"{target}/status=rejected").select(*REJECTED_COLUMNS)
+    return _ingested_rows(spark, target, "rejected").select(*REJECTED_COLUMNS)
 
 
 def ingest_upload_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -235,13 +257,17 @@ def file_top_white_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_values(scan_uploads_plain(spark, data_dir), "white_player", by=["file_name"])
 
 
+# Wide enough for any sum of 64-bit cells, so that one file's large cells cannot fail the other files.
+WIDE = "decimal(20,0)"
+
+
 def turns_summary(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Per file: ``ave`` of the turns cell and ``first_invalid_line_no`` (NULL when all are valid)."""
     pl = plain_lines(lines, headers)
     value = integer_or_null(F.col("turns"))
     kept = F.col("kept")
     summary = pl.groupBy("file_name").agg(
-        F.sum(F.when(kept, value)).alias("_total"),
+        F.sum(F.when(kept, value.cast(WIDE))).alias("_total"),
         F.count(F.when(kept, 1)).alias("_n"),
         F.min(F.when(kept & value.isNull(), F.col("line_no"))).alias("first_invalid_line_no"),
     )
@@ -292,7 +318,7 @@ def per_file_means(plain: DataFrame, key: str, value: str, name: str) -> DataFra
     v = integer_or_null(F.col(value))
     grouped = materialize(
         plain.groupBy("file_name", key).agg(
-            F.sum(v).alias("_total"),
+            F.sum(v.cast(WIDE)).alias("_total"),
             F.count(F.lit(1)).alias("_n"),
             F.count(F.when(v.isNull(), 1)).alias("_invalid"),
         )

@@ -9,8 +9,8 @@
 * ``plain``: split at every comma, ignoring quotes, and drop trailing empty cells; every line
   whose first cell equals the header's first cell is removed.
 
-``read_lines`` exposes the files as a table of lines, the same shape as uploaded lines, so that
-every line-table job also runs on files.
+``read_lines`` exposes the files as a table of lines. Its line numbers hold within one job only:
+they follow how files are packed into tasks, which can change from job to job.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtally.functions.text import split_plain
-from tabtally.sources.uploads import file_headers, plain_reading
+from tabtally.functions.text import split_plain, strip_final_cr
+from tabtally.session import materialize
+from tabtally.sources.uploads import plain_reading
 
 # Lines outside the first block of a file sort after every line of the first block.
 _LATER_BLOCK = 1 << 62
@@ -41,6 +42,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """One row per file of ``read_lines``: ``file_name``, ``header`` and ``header_first_cell``.
+
+    A single job picks the lines and their texts, so no line number outlives it.
+    """
+    first = lines.filter(F.col("line_no") < _LATER_BLOCK).groupBy("file_name").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    header = strip_final_cr(F.col("first.line"))
+    return materialize(
+        first.select(
+            "file_name",
+            F.col("first.line_no").alias("header_line_no"),
+            header.alias("header"),
+            F.get(split_plain(header), 0).alias("header_first_cell"),
+        )
+    )
+
+
 def _unique_names(cells: list[str | None]) -> list[str]:
     """Column names from header cells: empty ones become ``_c<i>``, repeats get their position."""
     names = [c if c else f"_c{i}" for i, c in enumerate(cells)]
@@ -58,7 +76,7 @@ def scan_csv(spark: SparkSession, path: str, dialect: str = "csv") -> DataFrame:
     if dialect != "plain":
         raise ValueError(f"unknown dialect {dialect!r}: use 'csv' or 'plain'")
     lines = read_lines(spark, path)
-    headers = file_headers(lines)
+    headers = first_lines(lines)
     first = headers.orderBy("file_name").select(split_plain(F.col("header")).alias("cells")).first()
     if first is None or not first["cells"]:
         raise ValueError(f"no columns found in {path!r}")

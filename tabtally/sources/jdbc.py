@@ -68,21 +68,21 @@ def read_jdbc(
 ) -> DataFrame:
     """Read ``table`` in ``num_partitions`` parallel ranges of ``column``, without the column."""
     props = properties or {}
-    bounds = spark.read.jdbc(
-        url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) b", properties=props
-    ).first()
-    if bounds is None or bounds["lo"] is None:
+    name = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(column)
+    # Read by position: databases differ in the case they give to column names.
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({name}), MAX({name}) FROM {table}) b", properties=props).first()
+    if bounds is None or bounds[0] is None:
         return spark.read.jdbc(url, table, properties=props).drop(column)
     df = spark.read.jdbc(
         url,
         table,
         column=column,
-        lowerBound=int(bounds["lo"]),
-        upperBound=int(bounds["hi"]) + 1,
+        lowerBound=int(bounds[0]),
+        upperBound=int(bounds[1]) + 1,
         numPartitions=num_partitions,
         properties=props,
     )
-    return df.orderBy(column).drop(column)
+    return df.drop(column)
 
 
 class JdbcResultStore:

@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tabtally.operators.dedup import dedup_by_key
 from tabtally.operators.summaries import mean_by_key, top_rows, value_counts
 from tabtally.sources.tables import GAMES_SCHEMA
-from tabtally.session import materialize
-from tabtally.streaming.sinks import append_files, keep_latest, merge_updates
+from tabtally.streaming.sinks import append_files, keep_latest
 
 
 def read_games_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,41 +38,24 @@ def stream_mean_rank_by_winner(stream: DataFrame, target: str, checkpoint: str,
 def stream_top_white_players(stream: DataFrame, target: str, checkpoint: str, k: int = 20, **kw) -> StreamingQuery:
     """Keep ``target`` holding the ``k`` handles playing white most often so far.
 
-    Rows only arrive, so counts only grow: a handle outside the current top ``k`` that no row
-    of a micro-batch touches stays outside. Each micro-batch therefore ranks just the handles
-    it changed (update mode) together with the stored leaders, so its cost follows the batch,
-    not the number of handles ever seen. Replaying a batch gives the same leaders.
+    Every micro-batch ranks all counts, which the stream's own state holds, so a stop in the middle
+    of writing ``target`` loses nothing: the replayed batch writes the same leaders.
     """
     counts = value_counts(stream, "white_player", name="top")
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        try:
-            leaders = spark.read.parquet(target)
-        except Exception:  # no leaders stored yet
-            leaders = None
-        candidates = changed
-        if leaders is not None:
-            same = leaders["white_player"].eqNullSafe(changed["white_player"])
-            candidates = changed.unionByName(leaders.join(changed, same, "left_anti"))
-        materialize(top_rows(candidates, "top", "white_player", k)).write.mode("overwrite").parquet(target)
-
-    return merge_updates(counts, merge, checkpoint, **kw)
+    return keep_latest(counts, target, checkpoint, shape=lambda batch: top_rows(batch, "top", "white_player", k), **kw)
 
 
 def drop_copies_in_task(stream: DataFrame, key: str = "game_id") -> DataFrame:
-    """Keep the first row per ``key`` within each task's input, before any shuffle.
+    """Keep the first row per ``key`` within each Arrow batch, before any shuffle.
 
-    Works on whole Arrow batches (a group-by on the key and a membership test against the keys
-    the task has already passed on), so copies of one game that make up a large share of a
-    micro-batch reach the shuffle at most once per task.
+    Nothing is remembered between batches. Copies of one game that make up a large share of the
+    input reach the shuffle at most once per batch.
     """
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
     def firsts(batches):
-        seen = None
         for batch in batches:
             if batch.num_rows == 0:
                 continue
@@ -81,10 +63,6 @@ def drop_copies_in_task(stream: DataFrame, key: str = "game_id") -> DataFrame:
             keep = table.group_by(key, use_threads=False).aggregate([("_row", "min")]).column("_row_min")
             rows = pc.take(keep, pc.sort_indices(keep))
             chosen = table.take(rows).drop_columns(["_row"])
-            if seen is not None:
-                chosen = chosen.filter(pc.invert(pc.is_in(chosen.column(key), value_set=seen)))
-            new_keys = chosen.column(key).combine_chunks()
-            seen = new_keys if seen is None else pa.concat_arrays([seen, new_keys])
             yield from chosen.to_batches()
 
     return stream.mapInArrow(firsts, stream.schema)

@@ -27,20 +27,6 @@ def keep_latest(result: DataFrame, target: str, checkpoint: str, *,
     return writer.start()
 
 
-def merge_updates(
-    result: DataFrame,
-    merge: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    *,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run a streaming aggregate in update mode: ``merge`` receives only the keys changed in
-    each micro-batch, with their new totals."""
-    writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
 def append_files(result: DataFrame, target: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Append a streaming result to a Parquet folder; the file sink's log makes it exactly-once."""
     writer = (
