@@ -16,6 +16,7 @@ import os
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 class Encoder:
     """Token ids of texts. Remembers each word's ids if the tokenizer encodes words apart."""
 
-    def __init__(self, path: str, words: int = 400_000):
+    def __init__(self, path: str, words: int = 1_000_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), words
         encode = self.plain
         self.apart = encode("Ab, cd\n ef.") == encode("Ab,") + encode("cd") + encode("ef.")
@@ -89,6 +90,12 @@ class Encoder:
         return ids, ends, self.closes[codes]
 
 
+@cache
+def shared_encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a worker process, so that words learned once stay known."""
+    return Encoder(path)
+
+
 def places(length: int, ends: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a document of `length` tokens may be cut, and each cut's cost; its own end costs nothing.
 
@@ -192,7 +199,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = 2, room: int = ROOM
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = ((None if pd.isna(doc_id) else int(doc_id), text) for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True))
         first_id = TaskContext.get().partitionId() << 33
-        for found in pieces(rows, Encoder(tokenizer), end_id, room, first_id, with_ids):
+        for found in pieces(rows, shared_encoder(tokenizer), end_id, room, first_id, with_ids):
             yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64"})
 
     return documents.select("doc_id", "text").mapInPandas(packed, schema)
