@@ -17,6 +17,7 @@ import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ SENTENCE_COST, WORD_COST = 4, 12
 LONG_WORD = 128
 # Characters that Python's split() takes for white space and tokenizers do not.
 CONTROLS = "\x1c\x1d\x1e\x1f"
+# Put between words that are encoded together; words that hold it are encoded alone.
+MARK = "|"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -43,7 +46,7 @@ class Encoder:
         self.tokenizer, self.limit = Tokenizer.from_file(path), words
         encode = self.plain
         self.apart = encode("Ab, cd\n ef.") == encode("Ab,") + encode("cd") + encode("ef.")
-        self.mark = next(((i, token.content) for i, token in sorted(self.tokenizer.get_added_tokens_decoder().items()) if token.special), None)
+        self.mark = encode(f" {MARK} ")
         self.forget()
 
     def forget(self) -> None:
@@ -55,22 +58,30 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words, many at once: a special token between them marks where each ends."""
-        simple = [word for word in words if self.mark and "<" not in word]
-        found: dict[str, list[int] | np.ndarray] = {word: self.plain(word) for word in set(words).difference(simple)}
-        if simple:
-            ids = np.array(self.tokenizer.encode_batch_fast([self.mark[1].join(simple)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids))
-            found |= {word: ids[a:b] for word, a, b in zip(simple, np.append(0, ends[:-1] + 1), ends, strict=True)}
-        for word, ids in found.items():
-            code = self.codes[word] = len(self.codes)
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, self.ids])
-            if code == len(self.starts):
-                self.starts, self.counts, self.closes = (np.concatenate([x, x]) for x in (self.starts, self.counts, self.closes))
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.starts[code], self.counts[code], self.closes[code] = self.used, len(ids), word.endswith((".", "!", "?", "…", "。"))
-            self.used += len(ids)
+        """Encode new words, many at once: MARK between them shows where each ends."""
+        simple = [word for word in words if MARK not in word and "<" not in word]
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(simple)], add_special_tokens=False)[0].ids, np.uint32)
+        marks = np.flatnonzero(ids == self.mark[0])
+        if len(self.mark) != 1 or len(marks) != len(simple) - 1:  # another character was read as MARK
+            simple, ids, marks = [], ids[:0], marks[:0]
+        self.store(simple, np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]]))[: len(simple)] - 1)
+        for word in words if len(simple) < len(words) else ():
+            if word not in self.codes:
+                found = np.array(self.plain(word), np.uint32)
+                self.store([word], found, np.array([len(found)]))
+
+    def store(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
+        """Remember words whose ids lie end to end."""
+        first, last, used = len(self.codes), len(self.codes) + len(words), self.used + len(ids)
+        while used > len(self.ids):
+            self.ids = np.concatenate([self.ids, self.ids])
+        while last > len(self.starts):
+            self.starts, self.counts, self.closes = (np.concatenate([x, x]) for x in (self.starts, self.counts, self.closes))
+        self.ids[self.used : used] = ids
+        self.starts[first:last], self.counts[first:last] = self.used + np.cumsum(counts) - counts, counts
+        self.closes[first:last] = [word.endswith((".", "!", "?", "…", "。")) for word in words]
+        self.codes.update(zip(words, range(first, last), strict=True))
+        self.used = used
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text's ids, where its words end among them, and which of those ends close a sentence."""
@@ -81,9 +92,11 @@ class Encoder:
         words = text.split()
         if len(self.codes) > self.limit:
             self.forget()
-        if new := [word for word in dict.fromkeys(words) if word not in self.codes]:
-            self.learn(new)
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
+        codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        if len(new := np.flatnonzero(codes < 0)):
+            unknown = [words[i] for i in new.tolist()]
+            self.learn(list(dict.fromkeys(unknown)))
+            codes[new] = [self.codes[word] for word in unknown]
         counts = self.counts[codes]
         ends = np.cumsum(counts)
         ids = self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
