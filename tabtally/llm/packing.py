@@ -13,11 +13,12 @@ task, so no rows move between tasks; the input's split into tasks decides the or
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import cache
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ SENTENCE_COST, WORD_COST = 4, 12
 LONG_WORD = 128
 # Characters that Python's split() takes for white space and tokenizers do not.
 CONTROLS = "\x1c\x1d\x1e\x1f"
-# Put between words that are encoded together; words that hold it are encoded alone.
-MARK = "|"
+#: Lower-case Latin letters and the marks after them, which tokenizers encode apart from each other.
+PARTS = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -44,32 +45,42 @@ class Encoder:
 
     def __init__(self, path: str, words: int = 1_000_000):
         self.tokenizer, self.limit = Tokenizer.from_file(path), words
-        encode = self.plain
-        self.apart = encode("Ab, cd\n ef.") == encode("Ab,") + encode("cd") + encode("ef.")
-        self.mark = encode(f" {MARK} ")
+        encode, suffix = self.plain, getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.apart = bool(suffix) and encode("Ab,; cd\n ef.") == [*encode("ab"), *encode(",;"), *encode("cd"), *encode("ef"), *encode(".")]
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.last = np.array([self.apart and (name or "").endswith(suffix) for name in names])
         self.forget()
 
     def forget(self) -> None:
         self.codes: dict[str, int] = {}
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.counts, self.closes = (np.empty(1 << 14, kind) for kind in (np.int64, np.int64, bool))
+        self.store([""], self.ids[:0], np.zeros(1, np.int64))
 
     def plain(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words, many at once: MARK between them shows where each ends."""
-        simple = [word for word in words if MARK not in word and "<" not in word]
-        ids = np.array(self.tokenizer.encode_batch_fast([f" {MARK} ".join(simple)], add_special_tokens=False)[0].ids, np.uint32)
-        marks = np.flatnonzero(ids == self.mark[0])
-        if len(self.mark) != 1 or len(marks) != len(simple) - 1:  # another character was read as MARK
-            simple, ids, marks = [], ids[:0], marks[:0]
-        self.store(simple, np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]]))[: len(simple)] - 1)
-        for word in words if len(simple) < len(words) else ():
+        """Encode new words, many at once, from their letters and end marks, which many words share."""
+        split = {word: match.groups() for word in words if (match := PARTS.fullmatch(word.lower()))}
+        parts = [part for part in dict.fromkeys(chain.from_iterable(split.values())) if part and part not in self.codes]
+        if parts:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, np.uint32)
+            self.store(parts, ids, np.diff(np.flatnonzero(self.last[ids]), prepend=-1))
+        whole = [word for word in split if word not in self.codes]
+        ids, counts = self.joined(np.array([self.codes[part] for word in whole for part in split[word]], np.int64))
+        self.store(whole, ids, counts.reshape(-1, 2).sum(axis=1))
+        for word in words if len(split) < len(words) else ():
             if word not in self.codes:
                 found = np.array(self.plain(word), np.uint32)
                 self.store([word], found, np.array([len(found)]))
 
+    def joined(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of remembered words, end to end, and how many each has."""
+        counts = self.counts[codes]
+        shift = self.starts[codes] - np.cumsum(counts) + counts
+        return self.ids[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
     def store(self, words: list[str], ids: np.ndarray, counts: np.ndarray) -> None:
         """Remember words whose ids lie end to end."""
         first, last, used = len(self.codes), len(self.codes) + len(words), self.used + len(ids)
@@ -97,10 +108,8 @@ class Encoder:
             unknown = [words[i] for i in new.tolist()]
             self.learn(list(dict.fromkeys(unknown)))
             codes[new] = [self.codes[word] for word in unknown]
-        counts = self.counts[codes]
-        ends = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.starts[codes] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, ends, self.closes[codes]
+        ids, counts = self.joined(codes)
+        return ids, np.cumsum(counts), self.closes[codes]
 
 
 @cache
