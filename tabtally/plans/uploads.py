@@ -32,6 +32,7 @@ from tabtally.sources.uploads import (
     UPLOAD_COLUMNS,
     classify_lines,
     file_headers,
+    first_numbers,
     header_cells,
     plain_lines,
     plain_reading,
@@ -60,6 +61,11 @@ def _lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return lines, file_headers(lines)
 
 
+def _numbered_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lines = upload_lines(spark, data_dir)
+    return lines, first_numbers(lines)
+
+
 SCAN_UPLOADS_PLAIN_SQL = PLAIN_READING_SQL
 
 
@@ -70,7 +76,7 @@ def scan_uploads_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_uploads_quoted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank upload line except the first, read honouring CSV quotes."""
-    return quoted_reading(*_lines(spark, data_dir))
+    return quoted_reading(*_numbered_lines(spark, data_dir))
 
 
 def drop_upload_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +139,7 @@ def result_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: all lines, repeated headers, blank, rejected and accepted data lines."""
-    classified = classify_lines(*_lines(spark, data_dir))
+    classified = classify_lines(*_numbered_lines(spark, data_dir))
 
     def n(kind: str):
         return F.count(F.when(F.col("kind") == kind, 1))
@@ -149,7 +155,7 @@ def upload_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines that fail validation, with the raw line and a reason."""
-    classified = classify_lines(*_lines(spark, data_dir))
+    classified = classify_lines(*_numbered_lines(spark, data_dir))
     return classified.filter(F.col("kind") == "rejected").select("file_name", "line_no", "line", "reason")
 
 
@@ -190,7 +196,7 @@ def ingest_uploads(lines: DataFrame, target: str) -> None:
     """
     spark, run = lines.sparkSession, f"run-{uuid.uuid4().hex}"
     lines = join_small(lines, ingested_files(spark, target).select("file_name"), "file_name", "left_anti")
-    headers = file_headers(lines)
+    headers = first_numbers(lines)
     classified = classify_lines(lines, headers)
     raw = F.when(F.col("kind") == "rejected", F.col("line")).alias("line")
     rows = classified.filter(F.col("kind").isin("accepted", "rejected")).select(
@@ -227,12 +233,12 @@ def ingest_upload_files(spark: SparkSession, data_dir: str, target: str | None =
 
 def mean_rank_by_winner_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Truncated mean white_rank per winner cell over every accepted line of every file."""
-    return mean_by_key(accepted_lines(*_lines(spark, data_dir)), "winner", "white_rank")
+    return mean_by_key(accepted_lines(*_numbered_lines(spark, data_dir)), "winner", "white_rank")
 
 
 def top_white_players_all_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent white_player cells over every accepted line of every file."""
-    return top_values(accepted_lines(*_lines(spark, data_dir)), "white_player")
+    return top_values(accepted_lines(*_numbered_lines(spark, data_dir)), "white_player")
 
 
 FILE_WINNER_COUNTS_SQL = (
@@ -289,9 +295,15 @@ FILE_TURNS_MEAN_SQL = (
 )
 
 
-def file_turns_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid file, the truncated mean of the turns cell; files with an invalid cell get no row."""
+def file_turns_mean(spark: SparkSession, data_dir: str, failures: str | None = None) -> DataFrame:
+    """Per valid file, the truncated mean of the turns cell; files with an invalid cell get no row.
+
+    They are written as Parquet to the folder ``failures``, if given, as :func:`file_turns_mean_failures` lists them.
+    """
     summary = turns_summary(*_lines(spark, data_dir))
+    if failures is not None:
+        summary = materialize(summary)
+        summary.filter(F.col("first_invalid_line_no").isNotNull()).drop("ave").write.parquet(failures)
     return summary.filter(F.col("first_invalid_line_no").isNull()).select("file_name", "ave")
 
 
@@ -308,23 +320,26 @@ def value_failures(plain: DataFrame, value: str) -> DataFrame:
     return plain.filter(invalid).groupBy("file_name").agg(F.min("line_no").alias("first_invalid_line_no"))
 
 
-def per_file_means(plain: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def per_file_means(plain: DataFrame, key: str, value: str, name: str, failures: str | None = None) -> DataFrame:
     """Per valid file and key, the truncated mean of ``value``; files with an invalid cell drop out.
 
-    One pass over the lines aggregates per file and key, counting invalid cells alongside the
-    sums; the aggregate (far smaller than the lines) is checkpointed, the failed files are
-    found from it, and it is read again to drop them.
+    One pass over the lines aggregates per file and key, with the first invalid line alongside the
+    sums. The aggregate is written as Parquet, so that finding the failed files reads two of its
+    columns, and read again to drop them. The failed files are written to the folder ``failures``, if
+    given, as :func:`value_failures` lists them.
     """
     v = integer_or_null(F.col(value))
-    grouped = materialize(
-        plain.groupBy("file_name", key).agg(
-            F.sum(v.cast(WIDE)).alias("_total"),
-            F.count(F.lit(1)).alias("_n"),
-            F.count(F.when(v.isNull(), 1)).alias("_invalid"),
-        )
-    )
-    failed = grouped.groupBy("file_name").agg(F.sum("_invalid").alias("_invalid")).filter(F.col("_invalid") > 0)
-    valid = join_small(grouped, failed.select("file_name"), "file_name", "left_anti")
+    plain.groupBy("file_name", key).agg(
+        F.sum(v.cast(WIDE)).alias("_total"),
+        F.count(F.lit(1)).alias("_n"),
+        F.min(F.when(v.isNull(), F.col("line_no"))).alias("_invalid"),
+    ).write.parquet(folder := new_folder(plain.sparkSession, "sums"))
+    grouped = plain.sparkSession.read.parquet(folder)
+    invalid = grouped.filter(F.col("_invalid").isNotNull())
+    failed = materialize(invalid.groupBy("file_name").agg(F.min("_invalid").alias("first_invalid_line_no")))
+    if failures is not None:
+        failed.write.parquet(failures)
+    valid = join_small(grouped, failed.select("file_name"), "file_name", "left_anti", materialized=True)
     return valid.select("file_name", key, truncating_mean(F.col("_total"), F.col("_n")).alias(name))
 
 
@@ -336,9 +351,12 @@ FILE_RANK_MEAN_BY_WINNER_SQL = (
 )
 
 
-def file_rank_mean_by_winner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per valid file, truncated mean white_rank per winner cell (col1 2, col2 3)."""
-    return per_file_means(scan_uploads_plain(spark, data_dir), "winner", "white_rank", "aveonwhite_rank")
+def file_rank_mean_by_winner(spark: SparkSession, data_dir: str, failures: str | None = None) -> DataFrame:
+    """Per valid file, truncated mean white_rank per winner cell (col1 2, col2 3).
+
+    The other files are written to the folder ``failures``, if given.
+    """
+    return per_file_means(scan_uploads_plain(spark, data_dir), "winner", "white_rank", "aveonwhite_rank", failures)
 
 
 def file_rank_mean_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,12 +374,12 @@ FILE_TOP_PLAYERS_BY_MEAN_RANK_SQL = (
 )
 
 
-def file_top_players_by_mean_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_top_players_by_mean_rank(spark: SparkSession, data_dir: str, failures: str | None = None) -> DataFrame:
     """Per valid file, the 20 white_player cells with the highest truncated mean white_rank.
 
-    Files with an invalid white_rank cell get no rows; :func:`file_rank_mean_failures` lists them.
+    Files with an invalid white_rank cell get no rows; they are written to the folder ``failures``, if given.
     """
-    means = per_file_means(scan_uploads_plain(spark, data_dir), "white_player", "white_rank", "topaveonwhite_rank")
+    means = per_file_means(scan_uploads_plain(spark, data_dir), "white_player", "white_rank", "topaveonwhite_rank", failures)
     return top_rows(means, "topaveonwhite_rank", "white_player", 20, by=["file_name"])
 
 

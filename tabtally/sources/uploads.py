@@ -37,29 +37,39 @@ INTEGER_COLUMNS = ("id", "turns", "white_rank", "black_rank")
 HEADER_MARK = "id"
 
 
+def first_numbers(lines: DataFrame) -> DataFrame:
+    """One row per file: ``file_name``, its first line's number ``header_line_no``, and its ``lines``.
+
+    The lines' text is not read. This is all that the quoted reading and the validation need.
+    """
+    return materialize(
+        lines.groupBy("file_name").agg(F.min("line_no").alias("header_line_no"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: ``file_name``, ``header_line_no``, ``header`` (final CR removed) and
+    """The rows of :func:`first_numbers` with each file's ``header`` (final CR removed) and
     ``header_first_cell`` (its first cell under the plain reading).
 
-    The first line numbers come from a hash aggregate over two narrow columns; the header texts
-    are then picked by a join against that per-file table. Only lines numbered at most the
-    largest first-line number are candidates, a filter Parquet can check against row-group and
+    The header texts are picked by a join against the per-file numbers. Only lines numbered at most
+    the largest first-line number are candidates, a filter Parquet can check against row-group and
     page statistics.
     The result is written to the shared folder so later joins read it, not recompute it.
     """
-    starts = materialize(lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
-    stats = starts.agg(F.max("line_no").alias("m"), F.sum(row_bytes(starts)).alias("b")).first()
-    candidates = lines.select("file_name", "line_no", "line")
+    starts = first_numbers(lines)
+    stats = starts.agg(F.max("header_line_no").alias("m"), F.sum(row_bytes(starts)).alias("b")).first()
+    candidates = lines.select("file_name", F.col("line_no").alias("header_line_no"), "line")
     if stats["m"] is not None:
-        candidates = candidates.filter(F.col("line_no") <= F.lit(stats["m"]))
+        candidates = candidates.filter(F.col("header_line_no") <= F.lit(stats["m"]))
     picked = join_small(
-        candidates, starts, ["file_name", "line_no"], "inner", materialized=True, size=int(stats["b"] or 0)
+        candidates, starts, ["file_name", "header_line_no"], materialized=True, size=int(stats["b"] or 0), salt_buckets=1
     )
     header = strip_final_cr(F.col("line"))
     return materialize(
         picked.select(
             "file_name",
-            F.col("line_no").alias("header_line_no"),
+            "header_line_no",
+            "lines",
             header.alias("header"),
             F.get(split_plain(header), 0).alias("header_first_cell"),
         )
@@ -67,11 +77,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every line with its file's ``header_line_no``, ``header`` and ``header_first_cell``.
+    """Every line with its file's columns of ``headers``.
 
-    ``headers`` is the materialized output of :func:`file_headers`.
+    ``headers`` is the materialized output of :func:`file_headers` or :func:`first_numbers`.
     """
-    return join_small(lines, headers, "file_name", "inner", materialized=True)
+    rows = "lines" if "lines" in headers.columns else None
+    return join_small(lines, headers, "file_name", "inner", materialized=True, rows=rows)
 
 
 def header_cells(headers: DataFrame) -> DataFrame:
@@ -110,7 +121,10 @@ def plain_reading(lines: DataFrame, headers: DataFrame, columns: Sequence[str] =
 
 
 def quoted_reading(lines: DataFrame, headers: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS) -> DataFrame:
-    """The quoted reading: one row per non-blank line except each file's first."""
+    """The quoted reading: one row per non-blank line except each file's first.
+
+    ``headers`` may be the output of :func:`first_numbers`, here and in :func:`classify_lines`.
+    """
     joined = with_headers(lines, headers)
     text = strip_final_cr(F.col("line"))
     rows = joined.filter((F.col("line_no") != F.col("header_line_no")) & (text != ""))

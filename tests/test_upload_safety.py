@@ -1,10 +1,16 @@
 """Uploads survive changed task layouts, overflowing cells and interrupted runs."""
 
+import re
+
 import pytest
 
+from tabtally.operators import joins
+from tabtally.operators.joins import sized_join
 from tabtally.plans import uploads
 from tabtally.session import new_folder
 from tabtally.sources import csv
+from tabtally.sources import uploads as upload_sources
+from tabtally.sources.tables import upload_lines
 from tabtally.sources.uploads import file_headers
 
 HEADER = "id,turns,winner,white_rank,black_rank,white_player,opening"
@@ -67,3 +73,40 @@ def test_unreadable_list_of_files_is_an_error(spark, tmp_path):
     (tmp_path / "files" / "part-0.parquet").write_text("damaged for this test")
     with pytest.raises(Exception, match="(?i)parquet"):
         uploads.ingest_uploads(lines_of(spark, {"a": []}), str(tmp_path))
+
+
+def test_one_run_yields_the_means_and_the_failed_files(spark, sf001):
+    jobs = [
+        (uploads.file_turns_mean, uploads.file_turns_mean_failures),
+        (uploads.file_rank_mean_by_winner, uploads.file_rank_mean_failures),
+    ]
+    for means, listed in jobs:
+        folder = new_folder(spark, "failures")
+        valid = {row["file_name"] for row in means(spark, sf001, folder).collect()}
+        failed = set(spark.read.parquet(folder).select("file_name", "first_invalid_line_no").collect())
+        assert failed == set(listed(spark, sf001).collect())
+        assert failed and not valid & {row["file_name"] for row in failed}
+
+
+def test_first_line_numbers_do_not_read_the_text(spark, sf001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(upload_sources, "materialize", lambda df: plans.append(df) or df)
+    upload_sources.first_numbers(upload_lines(spark, sf001))
+    scans = re.findall(r"ReadSchema: (.*)", plans[0]._jdf.queryExecution().explainString(plans[0]._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert scans == ["struct<file_name:string,line_no:bigint>"]
+
+
+def test_large_files_are_split_by_their_size(spark, monkeypatch):
+    lines = spark.range(1000).selectExpr("if(id < 900, 'hot', concat('f', id % 20)) AS file_name", "id AS line_no")
+    files = lines.groupBy("file_name").count()
+    placed = lambda size: sized_join(lines, files, "file_name", "inner", "count", size)
+    expected = sorted(lines.join(files, "file_name").collect())
+    for size in (50, 100, 10_000):
+        assert sorted(placed(size).select("file_name", "line_no", "count").collect()) == expected
+    copied, copies = [], joins._copies
+    monkeypatch.setattr(joins, "_copies", lambda small, buckets: copied.append(copies(small, buckets)) or copied[-1])
+    for size in (100, 300):
+        placed(size)
+    buckets = [{row["file_name"]: row["count"] for row in df.groupBy("file_name").count().collect()} for df in copied]
+    assert [found.pop("hot") for found in buckets] == [9, 3]
+    assert all(set(found.values()) == {1} for found in buckets)
