@@ -8,6 +8,10 @@ sorted by the next band and streamed: each meets the recent ones and those that
 clusters, and is paired once with every cluster that its signature resembles, never with all members.
 Pairs are then compared exactly, and those that are similar enough are linked into groups.
 
+That joins most of what belongs together at little cost. Whatever shares a band but is still in different
+groups is then compared member by member, in blocks over several tasks: the most similar pairs of two
+groups first, further ones until a pair links the groups or none is left.
+
 Defined results: texts with the same words are one group; a text without any word is a group of its
 own; rows that share a doc_id count as one document, which joins the copies of each of its texts and
 is compared by the smallest; rows without a doc_id are left out.
@@ -33,6 +37,10 @@ BANDS, BAND_SIZE = 24, 5
 #: Share of equal coordinates from which two documents may be, and almost surely are, similar.
 MAYBE, SURE = 0.68, 0.86
 RECENT = 256
+#: Documents of a band that one task compares with as many others.
+BLOCK = 1024
+#: Pairs of two groups to compare at first, and how many times more in each further round.
+FIRST_PAIRS, MORE_PAIRS = 64, 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -151,12 +159,16 @@ class Cluster:
         self.used = len(kept)
 
 
-def candidate_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct `a, b` pairs of documents that share a band and whose signatures are alike."""
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """`doc_id, band, next, signature` for each band that a document shares with another."""
     bands = signed.select("doc_id", F.posexplode("bands").alias("at", "band"), F.col("bands")).select(
         "doc_id", "band", F.col("bands")[(F.col("at") + 1) % BANDS].alias("next"))
     shared = bands.groupBy("band").count().where("count > 1").select("band")
-    rows = bands.join(shared, "band").join(signed.select("doc_id", "signature"), "doc_id")
+    return bands.join(shared, "band").join(signed.select("doc_id", "signature"), "doc_id")
+
+
+def candidate_pairs(rows: DataFrame) -> DataFrame:
+    """Distinct `a, b` pairs of documents that share a band and whose signatures are alike, a few for each cluster."""
 
     def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         band = met = None
@@ -169,10 +181,74 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
             yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     # Ranges over both keys let several tasks share a band that very many documents have in common.
-    dealt = materialize(rows).repartitionByRange("band", "next").sortWithinPartitions("band", "next", "doc_id")
+    dealt = rows.repartitionByRange("band", "next").sortWithinPartitions("band", "next", "doc_id")
     return dealt.mapInPandas(stream, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def alike_pairs(ids: np.ndarray, groups: np.ndarray, outer: np.ndarray, signatures: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of an outer and another document from different groups whose signatures are alike.
+
+    Of each two groups the `most` most similar pairs, and for each pair whether any were left out.
+    """
+    left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+    found = [np.empty((3, 0), np.int64)]
+    step = max(1, (1 << 23) // (signatures.shape[1] * max(1, len(right))))
+    for at in range(0, len(left), step):
+        some = left[at : at + step]
+        equal = (signatures[some][:, None] == signatures[right]).sum(axis=2)
+        x, y = np.nonzero((equal >= MAYBE * signatures.shape[1]) & (groups[some][:, None] != groups[right]))
+        found.append(np.stack([some[x], right[y], equal[x, y]]))
+    a, b, equal = np.concatenate(found, axis=1)
+    cut = False
+    if len(a) > most:
+        order = np.lexsort((-equal, groups[b], groups[a]))
+        a, b = a[order], b[order]
+        starts = np.flatnonzero(np.r_[True, (groups[a][1:] != groups[a][:-1]) | (groups[b][1:] != groups[b][:-1])])
+        kept = np.arange(len(a)) - np.repeat(starts, np.diff(np.r_[starts, len(a)])) < most
+        a, b, cut = a[kept], b[kept], not kept.all()
+    return ids[a], ids[b], np.full(len(a), cut)
+
+
+def pairs_between_groups(rows: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """`a, b, more`: pairs of documents that share a band and are alike, but are in different groups (`id, group`).
+
+    Documents outside a band's largest group meet all of the band, block by block. Each block gives the `most`
+    most similar pairs of two groups; `more` tells that it holds others.
+    """
+    placed = rows.join(groups.toDF("doc_id", "group"), "doc_id", "left").select("band", "doc_id", "signature", F.coalesce("group", "doc_id").alias("group"))
+    sizes = placed.groupBy("band", "group").count().groupBy("band").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("total"))
+    mixed = sizes.where("total > main.count").select(
+        "band", F.col("main.group").alias("main"), F.expr(f"total div {BLOCK}").alias("blocks"), F.expr(f"(total - main.count) div {BLOCK}").alias("outer_blocks"))
+    own = lambda last: F.pmod(F.xxhash64("doc_id"), F.col(last) + 1)
+    place = lambda block, outer_block, outer: F.struct(block.alias("block"), outer_block.alias("outer_block"), F.lit(outer).alias("outer"))
+    every = F.transform(F.sequence(F.lit(0).cast("long"), "outer_blocks"), lambda x: place(own("blocks"), x, False))
+    outer = F.transform(F.sequence(F.lit(0).cast("long"), "blocks"), lambda x: place(x, own("outer_blocks"), True))
+    keys = ["band", "block", "outer_block"]
+    dealt = placed.join(mixed, "band").select(
+        "band", "doc_id", "group", "signature", F.inline(F.when(F.col("group") == F.col("main"), every).otherwise(F.concat(every, outer)))
+    ).repartition(*keys).sortWithinPartitions(*keys)
+
+    def compared(blocks: pd.DataFrame, starts: list[int]) -> pd.DataFrame:
+        ids, names, outer = (blocks[x].to_numpy() for x in ("doc_id", "group", "outer"))
+        signatures = np.frombuffer(b"".join(blocks["signature"]), np.uint8).reshape(-1, BANDS * BAND_SIZE)
+        found = [alike_pairs(ids[i:j], names[i:j], outer[i:j], signatures[i:j], most) for i, j in zip(starts, starts[1:], strict=False)]
+        a, b, more = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": more}).astype({"a": "int64", "b": "int64", "more": bool})
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # the block that the next batch may continue
+        for batch in batches:
+            blocks = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            places = blocks[keys].to_numpy()
+            starts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1).tolist()]
+            last = blocks[starts[-1] :]
+            yield compared(blocks[: starts[-1]], starts)
+        if last is not None:
+            yield compared(last, [0, len(last)])
+
+    return dealt.mapInPandas(meet, "a long, b long, more boolean")
+
+
 def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The `a, b` pairs whose texts' weighted sets have a Jaccard similarity of at least SIMILARITY."""
 
@@ -235,8 +311,21 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     firsts = signed.groupBy("content").agg(F.min("doc_id").alias("first"))
     copies = materialize(signed.select("doc_id", "content").join(firsts, "content").select("doc_id", "first").distinct())
     distinct = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = materialize(similar(materialize(candidate_pairs(distinct)), documents))
-    groups = components(copies.where("doc_id <> first").toDF("a", "b").union(links))
+    rows = materialize(shared_bands(distinct))
+    tested = materialize(candidate_pairs(rows))
+    links = materialize(similar(tested, documents))
+    same = copies.where("doc_id <> first").toDF("a", "b")
+    groups, most, more = components(same.union(links)), FIRST_PAIRS, True
+    while more:
+        found = materialize(pairs_between_groups(rows, groups, most))
+        more, most = not found.where("more").isEmpty(), most * MORE_PAIRS
+        untested = materialize(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
+        if untested.isEmpty():
+            continue
+        late = materialize(similar(untested, documents))
+        tested, links = tested.union(untested), links.union(late)
+        if not late.isEmpty():
+            groups = components(same.union(links))
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     every = documents.select("doc_id").where("doc_id is not null").distinct()
     return every.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(ends, "doc_id", "left").select(
