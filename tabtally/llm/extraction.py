@@ -30,6 +30,8 @@ ARTICLE = frozenset("article main".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title select button textarea svg iframe object canvas audio video math datalist".split())
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 HINTS_AROUND = re.compile(r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|foot(?:er)?|head(?:er)?|masthead|menu|modal|nav\w*|newsletter|"
                           r"notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing|side(?:bar)?|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\W_])", re.I)
 HINTS_ARTICLE = re.compile(r"(?:^|[\W_])(?:article|body|content|entry|main|post|story|text)(?:$|[\W_])", re.I)
@@ -65,6 +67,8 @@ class Page(HTMLParser):
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen == ["head"] and tag not in IN_HEAD or tag == "body" and "head" in self.unseen:
+            self.unseen.clear()
         if tag in VOID:
             self.handle_data(" " if tag != "wbr" else "")
             if tag == "hr":
@@ -102,6 +106,8 @@ class Page(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.unseen == ["head"] and data.strip():
+            self.unseen.clear()
         if not self.unseen and data:
             self.blocks[-1].append((self.open[-1], data))
             self.elements[self.open[-1]].own += len(data.strip())
