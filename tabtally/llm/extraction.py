@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 
 from tabtally.sources.tables import read_table
 
-AROUND = frozenset("nav footer aside header form menu dialog address figcaption".split())
+AROUND = frozenset("nav footer aside header form menu dialog address".split())
 ARTICLE = frozenset("article main".split())
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
+                   "mtr munder munderover semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("script style noscript template head title select button textarea svg iframe object canvas audio video math datalist".split())
+UNSEEN = frozenset("script style noscript template head title select button textarea svg iframe object canvas audio video datalist annotation annotation-xml".split())
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 HINTS_AROUND = re.compile(r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|foot(?:er)?|head(?:er)?|masthead|menu|modal|nav\w*|newsletter|"
