@@ -92,8 +92,8 @@ def train(documents: list[np.ndarray], labels: np.ndarray, *, factors: int = 4,
           evidence: float = 0.3, least_documents: int = 5, batch: int = 256, seed: int = 7) -> FactorizationMachine:
     """Fit by mini-batches with per-slot step sizes.
 
-    A slot takes part only if it is in `least_documents` documents and their labels stray from the
-    base rate by more than chance. `evidence` is the number of documents whose errors a weight
+    A slot takes part if it is in `least_documents` documents. It has a weight of its own only if their
+    labels stray from the base rate by more than chance; in pairs it may tell even if they don't. `evidence` is the number of documents whose errors a weight
     must explain to stay off 0, so ordinary words do not add up to a verdict on a long text.
     """
     slots, starts = packed(documents)
@@ -101,7 +101,8 @@ def train(documents: list[np.ndarray], labels: np.ndarray, *, factors: int = 4,
     counts = np.bincount(slots, minlength=size)
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     stray = np.abs(np.bincount(slots, np.repeat(labels - share, np.diff(starts)), size))
-    chosen = np.flatnonzero((counts >= least_documents) & (stray > np.maximum(3, 4 * np.sqrt(counts * share * (1 - share)))))
+    chosen = np.flatnonzero(counts >= least_documents)
+    telling = (stray > np.maximum(3, 4 * np.sqrt(counts * share * (1 - share))))[chosen]
     small = np.full(size, -1)
     small[chosen] = np.arange(len(chosen))
     documents = [(x := small[slots])[x >= 0] for slots in documents]
@@ -112,15 +113,15 @@ def train(documents: list[np.ndarray], labels: np.ndarray, *, factors: int = 4,
     for _ in range(passes):
         order = rng.permutation(len(documents))
         for rows in (order[at : at + batch] for at in range(0, len(order), batch)):
-            descend(model, [documents[i] for i in rows], labels[rows], seen_weights, seen_factors, rate, sparsity)
+            descend(model, [documents[i] for i in rows], labels[rows], telling, seen_weights, seen_factors, rate, sparsity)
     weights, vectors = np.zeros(size, np.float32), np.zeros((size, factors), np.float32)
     weights[chosen], vectors[chosen] = model.weights, model.factors
     return FactorizationMachine(model.base, weights, vectors)
 
 
-def descend(model: FactorizationMachine, documents: list[np.ndarray], labels: np.ndarray, seen_weights: np.ndarray,
+def descend(model: FactorizationMachine, documents: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, seen_weights: np.ndarray,
             seen_factors: np.ndarray, rate: float, sparsity: float) -> None:
-    """One step down the slope of the log loss over a batch, then towards 0 by `sparsity`."""
+    """One step down the slope of the log loss over a batch, then towards 0 by `sparsity`; only `telling` slots get weights."""
     slots, starts = packed(documents)
     error = squash(model.margins(slots, starts)) - labels
     model.base -= 0.02 * error.mean()
@@ -130,7 +131,7 @@ def descend(model: FactorizationMachine, documents: list[np.ndarray], labels: np
     used, where = np.unique(slots, return_inverse=True)
     own = model.factors[slots]
     pull = error[owner, None] * (sums(own, starts)[owner] - own)
-    slope = np.bincount(where, error[owner]) / len(documents)
+    slope = np.bincount(where, error[owner]) * telling[used] / len(documents)
     slopes = np.stack([np.bincount(where, column) for column in pull.T], axis=1) / len(documents)
     for values, seen, down, pace in ((model.weights, seen_weights, slope, rate), (model.factors, seen_factors, slopes, rate / 4)):
         seen[used] += down**2

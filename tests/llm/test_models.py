@@ -28,6 +28,17 @@ def test_machine_learns_terms_and_pairs_on_unseen_texts():
     assert (guesses == labels[1000:]).mean() > 0.97
 
 
+def test_machine_learns_pairs_of_terms_that_tell_nothing_alone():
+    rng = random.Random(5)
+    # Made up for the test: "grint" and "vask" are toxic together, and each is in as many toxic texts as others.
+    kinds = [(("grint", "vask"), 1), (("grint",), 0), (("vask",), 0), (("blorp",), 1)]
+    rows = [(invented(rng, extra), label) for _ in range(400) for extra, label in kinds]
+    slots, labels = [toxicity.term_slots(text) for text, _ in rows], np.array([label for _, label in rows], float)
+    model = toxicity.train(slots[:1200], labels[:1200], passes=80)
+    guesses = toxicity.squash(model.margins(*toxicity.packed(slots[1200:]))) > 0.5
+    assert (guesses == labels[1200:]).mean() > 0.97
+
+
 def test_models_without_labels_score_one_half():
     assert toxicity.squash(toxicity.train([], np.empty(0)).margins(*toxicity.packed([toxicity.term_slots("a b")])))[0] == pytest.approx(0.5)
     model = quality.train(np.empty((0, len(quality.MEASURES))), np.empty(0))
