@@ -1,7 +1,7 @@
 """Secrets in texts: fixed patterns, then random-looking strings by character Markov models.
 
 Two first-order Markov chains over characters, one of random strings and one of ordinary
-identifiers, are counted from labelled samples. A long token with a digit is reported as `random`
+identifiers, are counted from labelled samples. A long token is reported as `random`
 when its log-likelihood ratio between the two favours randomness. Everything is DataFrame
 expressions; only the two chains' transition counts reach the driver, a fixed number of rows.
 
@@ -23,7 +23,7 @@ from tabtally.sources.tables import read_table
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_-])[A-Za-z][A-Za-z0-9_-]{5,}"
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -73,13 +73,14 @@ def transitions(token: Column) -> Column:
 def token_samples(documents: DataFrame, limit: int = 20_000) -> DataFrame:
     """Labelled tokens (`token, secret`) of at most `limit` documents, the same ones on each run.
 
-    Values that a pattern finds are secrets; other identifiers are ordinary.
+    Values that a pattern finds are secrets; other identifiers, with digits or without, are ordinary.
     """
     chosen = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     found = lambda pattern, group=0: F.regexp_extract_all("text", F.lit(pattern), F.lit(group))
     secret = F.filter(F.concat(found(ASSIGN, 2), found(ACCESS), found(HEX)), lambda x: F.length(x) >= 12)
-    ordinary = F.filter(F.array_distinct(found(IDENTIFIER)), lambda x: ~x.rlike(f"{HEX}|{ACCESS}|[0-9]"))
+    rest = F.regexp_replace("text", ASSIGN, " ")
+    ordinary = F.filter(F.array_distinct(F.regexp_extract_all(rest, F.lit(IDENTIFIER), F.lit(0))), lambda x: ~x.rlike(f"{HEX}|{ACCESS}"))
     labelled = lambda tokens, is_secret: F.transform(tokens, lambda x: F.struct(x.alias("token"), F.lit(is_secret).alias("secret")))
     return texts.select(F.inline(F.concat(labelled(secret, True), labelled(ordinary, False))))
 
