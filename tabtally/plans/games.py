@@ -228,12 +228,16 @@ def game_summaries(g: DataFrame) -> list[tuple[str, str, str, DataFrame]]:
 
 
 def save_game_summaries(spark: SparkSession, data_dir: str, store: ResultStore | None = None) -> DataFrame:
-    """Save the five requests over games as named results (first save wins); return the listing."""
+    """Save the five requests over games as named results (first save wins); return the listing.
+
+    Each name can then be queried as a view ``id, key, value`` in the store's namespace.
+    """
     if store is None:
         namespace = "results_" + new_folder(spark, "x").rsplit("-", 1)[1]
         store = ResultStore.open(spark, namespace, new_folder(spark, "store"))
-    g = games(spark, data_dir)
-    store.save_all(result_rows(result, name, key, measure) for name, key, measure, result in game_summaries(g))
+    summaries = game_summaries(games(spark, data_dir))
+    store.save_all(result_rows(result, name, key, measure) for name, key, measure, result in summaries)
+    store.publish(name for name, *_ in summaries)
     return store.list()
 
 

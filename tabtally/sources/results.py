@@ -3,15 +3,17 @@
 A store is a catalog namespace holding two tables, each in a fixed folder under the store's
 location:
 
-* ``result_registry(registry_id, table_name, col1_name, col2_name, save_token)``: one row per
-  registration, naming the result and its key and value columns;
-* ``saved_rows(table_name, row_id, key_text, value_text, save_token)``: the rows of every
+* ``result_registry(registry_id, table_name, col1_name, col2_name, retired_token, action, save_token)``:
+  one row per registration, naming the result and its key and value columns;
+* ``saved_rows(table_name, row_id, key_text, value_text, save_token, bucket)``: the rows of every
   result as text, numbered in the result's order.
 
 Each saved result is the slice of ``saved_rows`` under its name, so saving the summaries of
 thousands of files is one distributed write rather than one table and one job per file. Both
-tables are partitioned by save; opening a store registers the partitions already in its
-folders, so saved results outlive the session that wrote them.
+tables are partitioned by save, the rows also by a hash bucket of the name, so that reading one
+result reads one bucket of one save. Opening a store registers the partitions already in its
+folders, so saved results outlive the session that wrote them. :meth:`ResultStore.publish` adds a
+catalog view ``id, key, value`` for each of a few results.
 
 The first save of a name wins: saving under a registered name writes nothing and raises no
 error. Names are compared lower-cased and must hold only ``a-z``, ``0-9`` and ``_``.
@@ -22,6 +24,11 @@ winner's token are read. So when separate jobs save one name at the same time, e
 save is read and rows are never mixed; and a save that died after writing its rows but before
 registering them leaves rows that no read returns (a rerun saves afresh). Registries and rows
 written elsewhere without tokens are read as one save per name.
+
+Nothing written is ever rewritten. Replacing a result writes its new rows and then one registry row
+that names the save it retires; dropping writes only such a row (``action`` is ``drop``). So a job
+that stops leaves each result with all its old rows or all its new ones. Retired rows stay on disk
+until :meth:`ResultStore.copy_to` writes what is still saved to a new store.
 """
 
 from __future__ import annotations
@@ -41,9 +48,15 @@ ROW_COLUMNS = ("table_name", "row_id", "key_text", "value_text", "save_token")
 REGISTRY_COLUMNS = ("registry_id", "table_name", "col1_name", "col2_name", "save_token")
 ENTRY_COLUMNS = ("table_name", "col1_name", "col2_name")
 STORE_REGISTRY_SCHEMA = (
-    "registry_id BIGINT, table_name STRING, col1_name STRING, col2_name STRING, save_token STRING"
+    "registry_id BIGINT, table_name STRING, col1_name STRING, col2_name STRING, "
+    "retired_token STRING, action STRING, save_token STRING"
+)
+STORE_ROWS_SCHEMA = (
+    "table_name STRING, row_id BIGINT, key_text STRING, value_text STRING, save_token STRING, bucket INT"
 )
-STORE_ROWS_SCHEMA = "table_name STRING, row_id BIGINT, key_text STRING, value_text STRING, save_token STRING"
+# Saved rows are dealt to this many partitions of their save by a hash of the result's name.
+BUCKETS = 64
+DROP = "drop"
 # Key text stored for an overall mean, which has no key of its own.
 OVERALL_LABEL = "Ave"
 
@@ -72,22 +85,41 @@ def _token(df: DataFrame) -> Column:
     return F.lit(None).cast("string")
 
 
+def bucket_of(name: Column) -> Column:
+    """The partition that holds the rows of a lower-cased name."""
+    return F.pmod(F.xxhash64(name), F.lit(BUCKETS)).cast("int")
+
+
+def active_entries(registry: DataFrame) -> DataFrame:
+    """Registrations that no later replacement or drop retires."""
+    if "retired_token" not in registry.columns:
+        return registry
+    named = registry.withColumn("_name", F.lower("table_name"))
+    retired = named.filter(F.col("retired_token").isNotNull()).select("_name", F.col("retired_token").alias("save_token"))
+    saves = named.filter(~F.col("action").eqNullSafe(DROP))
+    return saves.join(retired.distinct(), ["_name", "save_token"], "left_anti").drop("_name")
+
+
 def winning_entries(registry: DataFrame) -> DataFrame:
     """Per valid lower-cased name, the winning registration: ``name``, ``key_column``,
-    ``value_column`` and ``save_token`` of the entry with the lowest ``(registry_id, save_token)``.
+    ``value_column``, ``save_token`` and ``registry_id`` of the active entry with the lowest
+    ``(registry_id, save_token)``. A replacement keeps the number of what it replaces and goes first.
     """
+    active = active_entries(registry)
     entry = F.struct(
         F.col("col1_name").alias("key_column"),
         F.col("col2_name").alias("value_column"),
-        _token(registry).alias("save_token"),
+        _token(active).alias("save_token"),
+        "registry_id",
     )
-    order = F.struct(F.col("registry_id"), _token(registry))
+    original = F.col("retired_token").isNull() if "retired_token" in active.columns else F.lit(True)
+    order = F.struct(F.col("registry_id"), original, _token(active))
     return (
-        registry.select(F.lower("table_name").alias("name"), entry.alias("_entry"), order.alias("_order"))
+        active.select(F.lower("table_name").alias("name"), entry.alias("_entry"), order.alias("_order"))
         .filter(is_valid_name(F.col("name")))
         .groupBy("name")
         .agg(F.min_by("_entry", "_order").alias("_entry"))
-        .select("name", "_entry.key_column", "_entry.value_column", "_entry.save_token")
+        .select("name", "_entry.*")
     )
 
 
@@ -118,14 +150,18 @@ def listed_results(registry: DataFrame, rows: DataFrame) -> DataFrame:
     return listed.select("name", "key_column", "value_column")
 
 
-def listed_rows(registry: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of every listed result: ``name``, ``row_id``, ``key``, ``value``, ordered by name and row_id."""
+def listed_rows(registry: DataFrame, rows: DataFrame, *more: Column) -> DataFrame:
+    """Rows of every listed result: ``name``, ``row_id``, ``key``, ``value``, ordered by name and row_id.
+
+    ``more`` are further columns, which may use the ``save_token`` that a row was saved under.
+    """
     winners = materialize(winning_entries(registry).select("name", "save_token"))
     keyed = _keyed_rows(rows)
     joined = join_small(keyed, winners, ["name"], "inner", materialized=True)
     return (
         joined.filter(keyed["save_token"].eqNullSafe(winners["save_token"]))
-        .select("name", "row_id", "key", "value")
+        .select("name", "row_id", "key", "value", keyed["save_token"])
+        .select("name", "row_id", "key", "value", *more)
         .orderBy("name", "row_id")
     )
 
@@ -188,12 +224,12 @@ class ResultStore:
         spark.sql(create)
         store = cls(spark, namespace)
         base = location or store._namespace_location()
-        for table, schema, folder in (
-            (store.registry_table, STORE_REGISTRY_SCHEMA, "result_registry"),
-            (store.rows_table, STORE_ROWS_SCHEMA, "saved_rows"),
+        for table, schema, keys, folder in (
+            (store.registry_table, STORE_REGISTRY_SCHEMA, "save_token", "result_registry"),
+            (store.rows_table, STORE_ROWS_SCHEMA, "save_token, bucket", "saved_rows"),
         ):
             spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY (save_token) "
+                f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet PARTITIONED BY ({keys}) "
                 f"LOCATION {_sql_text(base.rstrip('/') + '/' + folder)}"
             )
             store._recover(table)
@@ -225,31 +261,44 @@ class ResultStore:
                 return row["data_type"]
         raise RuntimeError(f"table {table} has no location")
 
-    def _write(self, df: DataFrame, table: str, tokens: Sequence[str]) -> None:
-        """Write whole ``save_token`` partitions of ``table``, replacing only those partitions.
+    def _write(self, df: DataFrame, table: str, partitions: Sequence[str], *keys: str) -> None:
+        """Write whole partitions of ``table``, each given as SQL, and add them to the catalog.
 
         The rows are written by path as a dynamic partition overwrite, which stages its files in
         a folder of its own, so saves running at the same time in separate jobs never share a
-        staging folder; the partitions are then added to the catalog.
+        staging folder.
         """
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("save_token")
+            .partitionBy("save_token", *keys)
             .parquet(self._location(table))
         )
-        for token in tokens:
-            partition = f"PARTITION (save_token = '{_checked_token(token)}')"
-            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
+        if partitions:
+            added = " ".join(f"PARTITION ({partition})" for partition in partitions)
+            self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {added}")
         self.spark.sql(f"REFRESH TABLE {table}")
 
+    def _write_rows(self, rows: DataFrame, names: DataFrame, token: str) -> None:
+        """Write rows as one save. ``names`` holds their results' names, column ``table_name``."""
+        bucket = bucket_of(F.lower("table_name")).alias("bucket")
+        used = sorted(row["bucket"] for row in names.select(bucket).distinct().collect())  # at most BUCKETS rows
+        dealt = rows.select(*ROW_COLUMNS[:-1], F.lit(token).alias("save_token"), bucket).hint("rebalance", "bucket")
+        partitions = [f"save_token = '{_checked_token(token)}', bucket = {at}" for at in used]
+        self._write(dealt, self.rows_table, partitions, "bucket")
+
+    def _write_entries(self, entries: DataFrame, token: str) -> None:
+        """Write registry rows as one file, so that they all count or none."""
+        absent = [F.lit(None).cast("string").alias(c) for c in ("retired_token", "action") if c not in entries.columns]
+        entries = entries.select("*", *absent).select(*REGISTRY_COLUMNS[:-1], "retired_token", "action")
+        stamped = entries.withColumn("save_token", F.lit(token)).coalesce(1)
+        self._write(stamped, self.registry_table, [f"save_token = '{_checked_token(token)}'"])
+
     def adopt(self, registry: DataFrame, rows: DataFrame) -> None:
-        """Add existing registry entries and saved rows, as one save, to an empty store."""
+        """Add registry entries and saved rows that were kept without save tokens, as one save, to an empty store."""
         token = "adopted_" + uuid.uuid4().hex
-        stamp = F.coalesce(_token(registry), F.lit(token)).alias("save_token")
-        self._write(registry.select(*REGISTRY_COLUMNS[:-1], stamp), self.registry_table, [token])
-        stamp = F.coalesce(_token(rows), F.lit(token)).alias("save_token")
-        self._write(rows.select(*ROW_COLUMNS[:-1], stamp), self.rows_table, [token])
+        self._write_entries(registry.select(*REGISTRY_COLUMNS[:-1]), token)
+        self._write_rows(rows, rows, token)
 
     def save(self, rows: DataFrame, entries: DataFrame) -> None:
         """Save many results at once; names already registered are skipped.
@@ -260,7 +309,7 @@ class ResultStore:
         entries that make them visible.
         """
         token = uuid.uuid4().hex
-        registered = self.registry().select(F.lower("table_name").alias("table_name"))
+        registered = active_entries(self.registry()).select(F.lower("table_name").alias("table_name"))
         new_entries = materialize(
             entries.select(*ENTRY_COLUMNS)
             .filter(is_valid_name(F.col("table_name")))
@@ -273,14 +322,38 @@ class ResultStore:
             rows.select(*ROW_COLUMNS[:-1]), new_entries.select("table_name"), "table_name", "left_semi",
             materialized=True,
         )
-        self._write(fresh.select(*ROW_COLUMNS[:-1], F.lit(token).alias("save_token")), self.rows_table, [token])
+        self._write_rows(fresh, new_entries, token)
         base = self.registry().agg(F.max("registry_id").alias("m")).first()["m"] or 0
-        entries_out = new_entries.select(
-            (F.lit(base) + F.monotonically_increasing_id() + 1).alias("registry_id"),
-            *ENTRY_COLUMNS,
-            F.lit(token).alias("save_token"),
+        numbered = (F.lit(base) + F.monotonically_increasing_id() + 1).alias("registry_id")
+        self._write_entries(new_entries.select(numbered, *ENTRY_COLUMNS), token)
+
+    def replace(self, rows: DataFrame) -> str:
+        """Write ``rows`` in place of the saved rows of their names; return the save token they carry.
+
+        ``rows`` has ``table_name, row_id, key_text, value_text``. Names that are not saved are left
+        out, saved names without a row in ``rows`` stay as they are.
+        """
+        token = uuid.uuid4().hex
+        winners = winning_entries(self.registry()).withColumnRenamed("name", "table_name")
+        replaced = materialize(winners.join(rows.select("table_name").distinct(), "table_name", "left_semi"))
+        if replaced.isEmpty():
+            return token
+        fresh = join_small(
+            rows.select(*ROW_COLUMNS[:-1]), replaced.select("table_name"), "table_name", "left_semi", materialized=True
+        )
+        self._write_rows(fresh, replaced, token)
+        self._write_entries(
+            replaced.select(
+                "registry_id",
+                "table_name",
+                F.col("key_column").alias("col1_name"),
+                F.col("value_column").alias("col2_name"),
+                F.col("save_token").alias("retired_token"),
+                F.lit("replace").alias("action"),
+            ),
+            token,
         )
-        self._write(entries_out, self.registry_table, [token])
+        return token
 
     def save_all(self, results: Iterable[tuple[DataFrame, DataFrame]]) -> None:
         """Save several ``(rows, entry)`` pairs from :func:`result_rows` in one write."""
@@ -299,51 +372,75 @@ class ResultStore:
     def read(self, name: str) -> DataFrame:
         """One saved result as key and value text, in saved order; raises if it is not saved."""
         check_name(name)
-        registry = self.registry().filter(F.lower("table_name") == name)
-        named_rows = self.rows().filter(F.lower("table_name") == name)
-        entry = listed_results(registry, named_rows).first()
-        if entry is None:
+        winner = winning_entries(self.registry().filter(F.lower("table_name") == name)).first()
+        rows = None if winner is None else self._rows_of(name, winner["save_token"])
+        if rows is None or rows.isEmpty():
             raise KeyError(f"no saved result named {name!r}")
-        winner = winning_entries(registry).first()
-        rows = named_rows.filter(F.col("save_token").eqNullSafe(winner["save_token"]))
         return rows.orderBy("row_id").select(
-            F.col("key_text").alias(entry["key_column"]), F.col("value_text").alias(entry["value_column"])
+            F.col("key_text").alias(winner["key_column"]), F.col("value_text").alias(winner["value_column"])
         )
 
-    def read_all(self) -> DataFrame:
-        """Every saved row of every listed result: ``name``, ``row_id``, ``key``, ``value``."""
-        return listed_rows(self.registry(), self.rows())
+    def _rows_of(self, name: str, token: str) -> DataFrame:
+        """The rows of one name in one save, from the one partition that can hold them."""
+        bucket = self.spark.range(1).select(bucket_of(F.lit(name))).first()[0]
+        here = (F.col("save_token") == token) & (F.col("bucket") == bucket)
+        return self.rows().filter(here & (F.lower("table_name") == name))
+
+    def read_all(self, *more: Column) -> DataFrame:
+        """Every saved row of every listed result: ``name``, ``row_id``, ``key``, ``value`` and ``more``."""
+        return listed_rows(self.registry(), self.rows(), *more)
+
+    def publish(self, names: Iterable[str]) -> None:
+        """Create a catalog view ``id, key, value`` for each of a few names, to be queried like a table.
+
+        A view always shows the rows that count now, also after a replacement, and none after a drop.
+        """
+        for name in names:
+            if check_name(name) in ("result_registry", "saved_rows"):
+                raise ValueError(f"{name!r} is a table of the store")
+            bucket = self.spark.range(1).select(bucket_of(F.lit(name))).first()[0]
+            entries = f"SELECT * FROM {self.registry_table} WHERE lower(table_name) = '{name}'"
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{self.namespace}`.`{name}` AS "
+                "SELECT row_id AS id, key_text AS key, value_text AS value "
+                f"FROM {self.rows_table} WHERE bucket = {bucket} AND lower(table_name) = '{name}' AND save_token = ("
+                "SELECT min_by(save_token, struct(registry_id, retired_token IS NULL, save_token)) "
+                f"FROM ({entries}) WHERE NOT action <=> '{DROP}' AND save_token NOT IN "
+                f"(SELECT retired_token FROM ({entries}) WHERE retired_token IS NOT NULL))"
+            )
 
     def drop_where(self, condition: Callable[[Column], Column]) -> None:
-        """Drop every result whose lower-cased, valid name satisfies ``condition(name)``.
+        """Drop every result whose lower-cased, valid name satisfies ``condition(name)``, and its view.
 
-        Registry entries and rows of those names go. Only the saves that held them are
-        rewritten: their remaining rows are checkpointed and written back over their own
-        partitions, and a save left with nothing has its partition dropped.
+        Each registration of those names is retired by one new registry row. No saved row is touched.
         """
-        for table in (self.registry_table, self.rows_table):
-            current = self.spark.table(table)
-            name = F.lower(current["table_name"])
-            doomed = F.coalesce(is_valid_name(name) & condition(name), F.lit(False))
-            touched = materialize(current.filter(doomed).select("save_token").distinct())
-            if touched.isEmpty():
-                continue
-            in_touched = join_small(current, touched, "save_token", "left_semi", materialized=True)
-            kept = materialize(in_touched.filter(~doomed))
-            still_there = {r["save_token"] for r in kept.select("save_token").distinct().collect()}
-            for r in touched.collect():
-                if r["save_token"] not in still_there:
-                    self._drop_partition(table, r["save_token"])
-            if still_there:
-                self._write(kept, table, sorted(still_there))
-
-    def _drop_partition(self, table: str, token: str) -> None:
-        """Empty one save's partition and unregister it; the emptied folder stays empty if found again."""
-        schema = self.spark.table(table).drop("save_token").schema
-        folder = f"{self._location(table).rstrip('/')}/save_token={_checked_token(token)}"
-        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
-        self.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (save_token = '{token}')")
-        self.spark.sql(f"REFRESH TABLE {table}")
+        token, name = "drop_" + uuid.uuid4().hex, F.lower("table_name")
+        doomed = materialize(
+            active_entries(self.registry())
+            .filter(is_valid_name(name) & condition(name))
+            .select("registry_id", *ENTRY_COLUMNS, F.col("save_token").alias("retired_token"), F.lit(DROP).alias("action"))
+        )
+        if doomed.isEmpty():
+            return
+        self._write_entries(doomed, token)
+        views = self.spark.sql(f"SHOW VIEWS IN `{self.namespace}`").filter("NOT isTemporary").select("viewName")
+        for row in views.filter(condition(F.col("viewName"))).collect():
+            self.spark.sql(f"DROP VIEW IF EXISTS `{self.namespace}`.`{row['viewName']}`")
+
+    def copy_to(self, target: ResultStore) -> None:
+        """Copy the results that are saved now to an empty store, leaving out retired rows."""
+        winners = winning_entries(self.registry())
+        target.adopt(
+            winners.select(
+                "registry_id",
+                F.col("name").alias("table_name"),
+                F.col("key_column").alias("col1_name"),
+                F.col("value_column").alias("col2_name"),
+            ),
+            self.read_all().select(
+                F.col("name").alias("table_name"), "row_id", F.col("key").alias("key_text"), F.col("value").alias("value_text")
+            ),
+        )
 
     def drop(self, name: str) -> None:
         """Drop one saved result and its registry entries; dropping a missing name does nothing."""

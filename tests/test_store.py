@@ -99,7 +99,7 @@ def test_drop_where_leaves_other_results(spark, store, matches):
 
 def test_rows_of_an_unfinished_save_are_never_read(spark, store, matches):
     rows, entry = result_rows(value_counts(matches, "winner"), "half_saved", "winner", "count")
-    rows.select("*", F.lit("lost-save").alias("save_token")).write.insertInto(store.rows_table)
+    rows.select("*", F.lit("lost-save").alias("save_token"), F.lit(0).alias("bucket")).write.insertInto(store.rows_table)
     assert listing(store) == []
     store.save(rows, entry)
     assert listing(store) == [("half_saved", "winner", "count")]
@@ -148,3 +148,61 @@ def test_reopened_store_keeps_saves_and_drops(spark, matches):
     assert sorted(tuple(r) for r in again.read("kept").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
     again.save(*result_rows(value_counts(matches, "id"), "kept", "id", "count"))
     assert sorted(tuple(r) for r in again.read("kept").collect()) == [("black", "2"), ("draw", "1"), ("white", "3")]
+
+
+def stopped(*args):
+    raise RuntimeError("stopped")
+
+
+def text_rows(spark, name, *cells):
+    schema = "table_name string, row_id bigint, key_text string, value_text string"
+    return spark.createDataFrame([(name, at + 1, *cell) for at, cell in enumerate(cells)], schema)
+
+
+def test_replacing_and_dropping_stop_without_half_results(spark, store, matches, monkeypatch):
+    store.save_all([result_rows(value_counts(matches, key), f"by_{key}", key, "count") for key in ("winner", "turns")])
+    old = {name: store.read(name).collect() for name in ("by_winner", "by_turns")}
+    fresh = text_rows(spark, "by_winner", ("white", "7"), (None, "1")).unionByName(text_rows(spark, "unsaved", ("x", "1")))
+
+    for change in (lambda: store.replace(fresh), lambda: store.drop("by_turns")):
+        with monkeypatch.context() as patched:
+            patched.setattr(store, "_write_entries", stopped)  # as if the job ended before its rows counted
+            with pytest.raises(RuntimeError):
+                change()
+        assert {name: store.read(name).collect() for name in old} == old
+
+    store.replace(fresh)
+    assert [tuple(r) for r in store.read("by_winner").collect()] == [("white", "7"), (None, "1")]
+    assert store.read("by_turns").collect() == old["by_turns"]
+    store.replace(text_rows(spark, "by_winner", ("black", "2")))
+    files = {f for f in store.rows().inputFiles()}
+    store.drop("by_turns")
+    assert files == {f for f in store.rows().inputFiles()}
+    assert listing(store) == [("by_winner", "winner", "count")]
+    assert [tuple(r) for r in store.read("by_winner").collect()] == [("black", "2")]
+
+    folder = new_folder(spark, "store")
+    copy = ResultStore.open(spark, "copy_" + folder.rsplit("-", 1)[1], folder)
+    store.copy_to(copy)
+    assert listing(copy) == listing(store) and copy.rows().count() == 1
+
+
+def test_reading_one_result_reads_one_partition(store, matches, capsys):
+    store.save(*result_rows(value_counts(matches, "winner"), "by_winner", "winner", "count"))
+    store.read("by_winner").explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert any("bucket" in line and "save_token" in line for line in filters)
+
+
+def test_views_follow_replacements_and_drops(spark, store, matches):
+    store.save(*result_rows(column_mean(matches, "turns"), "turns_mean", "turns", "ave"))
+    store.publish(["turns_mean"])
+    view = f"{store.namespace}.turns_mean"
+    assert spark.table(view).columns == ["id", "key", "value"]
+    assert [tuple(r)[1:] for r in spark.table(view).collect()] == [("Ave", "26")]
+    store.replace(text_rows(spark, "turns_mean", ("Ave", "30")))
+    assert [tuple(r)[1:] for r in spark.table(view).collect()] == [("Ave", "30")]
+    store.drop("turns_mean")
+    assert not spark.catalog.tableExists(view)
+    with pytest.raises(ValueError):
+        store.publish(["saved_rows"])
