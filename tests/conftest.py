@@ -29,3 +29,12 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
+
+
+@pytest.fixture()
+def many_ranges(spark):
+    """Keeps small tables in as many partitions as large ones have."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
