@@ -29,6 +29,7 @@ from tabtally.sources.tables import read_table
 VERSION = "WARC/1.1"
 CHUNK = 1 << 20
 LEAST_REVISIT = 100
+FILE_RECORDS = 20_000
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 CHUNKS = "page_id long, url string, record long, refers_to long, payload_bytes long, payload_digest string, number int, last boolean, chunk binary, digest_so_far string"
 
@@ -99,9 +100,9 @@ def as_record(run: str) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write `page_id, url, html` rows as WARC files into a new folder."""
+    """Write `page_id, url, html` rows as compressed WARC files of at most FILE_RECORDS records into a new folder."""
     run = "tabtally-" + hashlib.sha256(folder.encode()).hexdigest()[:12]
-    chunk_table(with_revisits(pages)).select(as_record(run)).write.option("lineSep", "\r\n\r\n").text(folder)
+    chunk_table(with_revisits(pages)).select(as_record(run)).write.options(lineSep="\r\n\r\n", compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(folder)
 
 
 def read_segments(spark: SparkSession, folder: str) -> DataFrame:
