@@ -19,7 +19,7 @@ is compared by the smallest; rows without a doc_id are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,10 +37,10 @@ BANDS, BAND_SIZE = 24, 5
 #: Share of equal coordinates from which two documents may be, and almost surely are, similar.
 MAYBE, SURE = 0.68, 0.86
 RECENT = 256
+#: Of the clusters that a document resembles, it is first compared with this many.
+BEST = 2
 #: Documents of a band that one task compares with as many others.
 BLOCK = 1024
-#: Pairs of two groups to compare at first, and how many times more in each further round.
-FIRST_PAIRS, MORE_PAIRS = 64, 16
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,7 +142,7 @@ class Cluster:
         name = sure.min() if len(sure) else doc_id
         if len(sure) > 1:
             self.names[:n][np.isin(self.names[:n], sure)] = name
-        found = self.ids[chosen].tolist()
+        found = self.ids[chosen[np.argsort(-alike[chosen], kind="stable")[:BEST]]].tolist()
         if n == len(self.ids):
             self.forget()
         self.ids[self.used], self.names[self.used], self.signatures[self.used] = doc_id, name, signature
@@ -185,35 +185,75 @@ def candidate_pairs(rows: DataFrame) -> DataFrame:
     return dealt.mapInPandas(stream, "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def alike_pairs(ids: np.ndarray, groups: np.ndarray, outer: np.ndarray, signatures: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of an outer and another document from different groups whose signatures are alike.
-
-    Of each two groups the `most` most similar pairs, and for each pair whether any were left out.
-    """
+def strangers(blocks: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Outer documents of a block, each with the other ones whose signatures are like its own and whose groups differ."""
+    groups, outer = blocks["group"].to_numpy(), blocks["outer"].to_numpy()
+    signatures = np.frombuffer(b"".join(blocks["signature"]), np.uint8).reshape(-1, BANDS * BAND_SIZE)
     left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
-    found = [np.empty((3, 0), np.int64)]
     step = max(1, (1 << 23) // (signatures.shape[1] * max(1, len(right))))
     for at in range(0, len(left), step):
         some = left[at : at + step]
-        equal = (signatures[some][:, None] == signatures[right]).sum(axis=2)
-        x, y = np.nonzero((equal >= MAYBE * signatures.shape[1]) & (groups[some][:, None] != groups[right]))
-        found.append(np.stack([some[x], right[y], equal[x, y]]))
-    a, b, equal = np.concatenate(found, axis=1)
-    cut = False
-    if len(a) > most:
-        order = np.lexsort((-equal, groups[b], groups[a]))
-        a, b = a[order], b[order]
-        starts = np.flatnonzero(np.r_[True, (groups[a][1:] != groups[a][:-1]) | (groups[b][1:] != groups[b][:-1])])
-        kept = np.arange(len(a)) - np.repeat(starts, np.diff(np.r_[starts, len(a)])) < most
-        a, b, cut = a[kept], b[kept], not kept.all()
-    return ids[a], ids[b], np.full(len(a), cut)
-
-
-def pairs_between_groups(rows: DataFrame, groups: DataFrame, most: int) -> DataFrame:
-    """`a, b, more`: pairs of documents that share a band and are alike, but are in different groups (`id, group`).
-
-    Documents outside a band's largest group meet all of the band, block by block. Each block gives the `most`
-    most similar pairs of two groups; `more` tells that it holds others.
+        alike = (signatures[some][:, None] == signatures[right]).sum(axis=2) >= MAYBE * signatures.shape[1]
+        alike &= groups[some][:, None] != groups[right]
+        yield from ((one, right[own]) for one, own in zip(some, alike, strict=True) if own.any())
+
+
+def with_strangers(blocks: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a block that have a stranger in it."""
+    kept = np.zeros(len(blocks), bool)
+    for one, others in strangers(blocks):
+        kept[one] = kept[others] = True
+    return blocks[kept]
+
+
+def joining_links(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Similar pairs of a block's documents that join its groups, as few as will do."""
+    ids, groups = blocks["doc_id"].to_numpy(), blocks["group"].to_numpy().copy()
+    sizes = blocks["cells"].map(len).to_numpy() // 5
+    cells = np.zeros((sizes.sum(), 8), np.uint8)
+    cells[:, :5] = np.frombuffer(b"".join(blocks["cells"]), np.uint8).reshape(-1, 5)
+    distinct, codes = np.unique(cells.view("<u8").ravel(), return_inverse=True)
+    own, held, links = np.split(codes, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool), []
+    for one, others in strangers(blocks):
+        others = others[groups[others] != groups[one]]
+        if len(others):
+            held[own[one]] = True
+            shared = np.add.reduceat(held[np.concatenate([own[x] for x in others])], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            held[own[one]] = False
+            for other in others[shared >= SIMILARITY * (sizes[one] + sizes[others] - shared)]:
+                if groups[other] != groups[one]:
+                    links.append(sorted((ids[one], ids[other])))
+                    groups[groups == groups[other]] = groups[one]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+PLACE = ["band", "block", "outer_block"]
+
+
+def each_block(rows: DataFrame, found: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What `found` returns for the rows of each PLACE, many small ones to a task."""
+
+    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None  # the block that the next batch may continue
+        for batch in batches:
+            blocks = batch if last is None else pd.concat([last, batch], ignore_index=True)
+            places = blocks[PLACE].to_numpy()
+            starts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1).tolist()]
+            last = blocks[starts[-1] :]
+            whole = [found(blocks[i:j].reset_index(drop=True)) for i, j in zip(starts, starts[1:], strict=False)]
+            if whole:
+                yield pd.concat(whole)
+        if last is not None:
+            yield found(last.reset_index(drop=True))
+
+    return rows.repartition(*PLACE).sortWithinPartitions(*PLACE).mapInPandas(meet, schema)
+
+
+def links_between_groups(rows: DataFrame, groups: DataFrame, documents: DataFrame) -> DataFrame:
+    """`a, b` links that join groups (`id, group`) whose documents share a band.
+
+    Documents outside a band's largest group meet all of the band, block by block: first by signature, then
+    those that have a stranger by their sets.
     """
     placed = rows.join(groups.toDF("doc_id", "group"), "doc_id", "left").select("band", "doc_id", "signature", F.coalesce("group", "doc_id").alias("group"))
     sizes = placed.groupBy("band", "group").count().groupBy("band").agg(F.max(F.struct("count", "group")).alias("main"), F.sum("count").alias("total"))
@@ -223,40 +263,31 @@ def pairs_between_groups(rows: DataFrame, groups: DataFrame, most: int) -> DataF
     place = lambda block, outer_block, outer: F.struct(block.alias("block"), outer_block.alias("outer_block"), F.lit(outer).alias("outer"))
     every = F.transform(F.sequence(F.lit(0).cast("long"), "outer_blocks"), lambda x: place(own("blocks"), x, False))
     outer = F.transform(F.sequence(F.lit(0).cast("long"), "blocks"), lambda x: place(x, own("outer_blocks"), True))
-    keys = ["band", "block", "outer_block"]
     dealt = placed.join(mixed, "band").select(
         "band", "doc_id", "group", "signature", F.inline(F.when(F.col("group") == F.col("main"), every).otherwise(F.concat(every, outer)))
-    ).repartition(*keys).sortWithinPartitions(*keys)
-
-    def compared(blocks: pd.DataFrame, starts: list[int]) -> pd.DataFrame:
-        ids, names, outer = (blocks[x].to_numpy() for x in ("doc_id", "group", "outer"))
-        signatures = np.frombuffer(b"".join(blocks["signature"]), np.uint8).reshape(-1, BANDS * BAND_SIZE)
-        found = [alike_pairs(ids[i:j], names[i:j], outer[i:j], signatures[i:j], most) for i, j in zip(starts, starts[1:], strict=False)]
-        a, b, more = (np.concatenate(x) for x in zip(*found, strict=True)) if found else ([], [], [])
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": more}).astype({"a": "int64", "b": "int64", "more": bool})
-
-    def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last = None  # the block that the next batch may continue
-        for batch in batches:
-            blocks = batch if last is None else pd.concat([last, batch], ignore_index=True)
-            places = blocks[keys].to_numpy()
-            starts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1).tolist()]
-            last = blocks[starts[-1] :]
-            yield compared(blocks[: starts[-1]], starts)
-        if last is not None:
-            yield compared(last, [0, len(last)])
-
-    return dealt.mapInPandas(meet, "a long, b long, more boolean")
+    )
+    schema = "band long, doc_id long, group long, signature binary, block long, outer_block long, outer boolean"
+    left = materialize(each_block(dealt, with_strangers, schema))
+    return each_block(left.join(cell_sets(documents, left.select("doc_id").distinct()), "doc_id"), joining_links, "a long, b long").distinct()
 
 
-def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The `a, b` pairs whose texts' weighted sets have a Jaccard similarity of at least SIMILARITY."""
+def cell_sets(documents: DataFrame, needed: DataFrame) -> DataFrame:
+    """`doc_id, cells`: the weighted sets of these documents' texts as sorted 40-bit hashes of unit cells."""
 
     @F.pandas_udf("binary")
     def cells(column: pd.Series) -> pd.Series:
         found = (weighted_set(WORDS.of(text)) for text in column)
         return pd.Series([np.unique(unit_cells(*x)[0] >> np.uint64(24)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes() for x in found], dtype=object)
 
+    spark = documents.sparkSession
+    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts.select("doc_id", cells("text").alias("cells")).write.parquet(folder := new_folder(spark, "sets"))
+    return spark.read.parquet(folder)
+
+
+def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+    """The `a, b` pairs whose texts' weighted sets have a Jaccard similarity of at least SIMILARITY."""
+
     @F.pandas_udf("boolean")
     def close(left: pd.Series, right: pd.Series) -> pd.Series:
         found = []
@@ -266,11 +297,7 @@ def similar(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             found.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
         return pd.Series(found, dtype=bool)
 
-    spark = documents.sparkSession
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-    texts.select("doc_id", cells("text").alias("cells")).write.parquet(folder := new_folder(spark, "sets"))
-    sets = spark.read.parquet(folder)
+    sets = cell_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     return (
         pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         .where(close("left", "right")).select("a", "b")
@@ -312,20 +339,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     copies = materialize(signed.select("doc_id", "content").join(firsts, "content").select("doc_id", "first").distinct())
     distinct = signed.join(copies.where("doc_id = first").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     rows = materialize(shared_bands(distinct))
-    tested = materialize(candidate_pairs(rows))
-    links = materialize(similar(tested, documents))
+    links = materialize(similar(candidate_pairs(rows), documents))
     same = copies.where("doc_id <> first").toDF("a", "b")
-    groups, most, more = components(same.union(links)), FIRST_PAIRS, True
-    while more:
-        found = materialize(pairs_between_groups(rows, groups, most))
-        more, most = not found.where("more").isEmpty(), most * MORE_PAIRS
-        untested = materialize(found.select("a", "b").distinct().join(tested, ["a", "b"], "left_anti"))
-        if untested.isEmpty():
-            continue
-        late = materialize(similar(untested, documents))
-        tested, links = tested.union(untested), links.union(late)
-        if not late.isEmpty():
-            groups = components(same.union(links))
+    late = materialize(links_between_groups(rows, components(same.union(links)), documents))
+    links = links.union(late)
+    groups = components(same.union(links))
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     every = documents.select("doc_id").where("doc_id is not null").distinct()
     return every.join(groups.toDF("doc_id", "group"), "doc_id", "left").join(ends, "doc_id", "left").select(
