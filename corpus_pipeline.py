@@ -22,9 +22,9 @@ from tabtally.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are toxic with a probability of at least 0.7."""
+    """Drop documents that are toxic with a probability of at least 0.7; those without text stay, whatever the model."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(toxicity_score(model, F.col("text")) < 0.7)
+    return docs.where((F.coalesce("text", F.lit("")) == "") | (toxicity_score(model, F.col("text")) < 0.7))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
