@@ -27,6 +27,8 @@ from tabtally.sources.tables import read_table
 WORD = re.compile(r"\w+")
 SLOT_BITS = 18
 OPENING = 5
+#: Texts whose factor vectors are in memory at the same time.
+AT_ONCE = 256
 
 
 class TermSlots(dict):
@@ -69,8 +71,11 @@ class FactorizationMachine:
     def scores(self, texts: pd.Series) -> np.ndarray:
         """Probability of the label per text; only terms that the model knows are kept in memory."""
         known = (self.weights != 0) | self.factors.any(axis=1)
-        found = [(slots := term_slots(text))[known[slots]] for text in texts]
-        return squash(self.margins(*packed(found)))
+        found = [np.empty(0)]
+        for at in range(0, len(texts), AT_ONCE):
+            terms = [(slots := term_slots(text))[known[slots]] for text in texts[at : at + AT_ONCE]]
+            found.append(squash(self.margins(*packed(terms))))
+        return np.concatenate(found)
 
 
 def packed(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
