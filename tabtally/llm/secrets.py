@@ -29,6 +29,27 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 STATES = len(ALPHABET) + 1
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Blocks in which long lists and texts are taken.
+ITEMS_AT_ONCE, CHARACTERS_AT_ONCE = 128, 1024
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is worked out once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def gather(items: Column, start: Column, step: Callable[[Column, Column], Column], finish: Callable[[Column], Column]) -> Column:
+    """F.aggregate for states with a growing list `out`, which starts empty.
+
+    An aggregate copies its state at each step, so a list that grew over all items would take the square of their number.
+    Here it grows over a block of items and then joins what earlier blocks gave.
+    """
+
+    def add_block(state: Column, block: Column) -> Column:
+        return bind(F.aggregate(block, state.withField("out", start["out"]), step), lambda new: new.withField("out", F.concat(state["out"], new["out"])))
+
+    blocks = bind(items, lambda x: F.transform(F.sequence(F.lit(0), F.size(x), F.lit(ITEMS_AT_ONCE)), lambda at: F.slice(x, at + 1, F.lit(ITEMS_AT_ONCE))))
+    return F.aggregate(blocks, start, add_block, finish)
 
 
 def spans_of(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
@@ -36,21 +57,20 @@ def spans_of(text: Column, kind: str, pattern: str, keep: Callable[[Column], Col
 
     The lengths of the matches and of the pieces between them add up to the positions.
     """
-    none = F.array().cast(SPANS)
 
     def step(so_far: Column, part: Column) -> Column:
         start = so_far["at"] + F.length(part["before"])
         end = start + F.coalesce(F.length(part["found"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
         kept = part["found"].isNotNull() & (keep(part["found"]) if keep else F.lit(True))
-        return F.struct(end.alias("at"), F.when(kept, F.concat(so_far["spans"], F.array(span))).otherwise(so_far["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(kept, F.concat(so_far["out"], F.array(span))).otherwise(so_far["out"]).alias("out"))
 
     parts = F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         lambda before, found: F.struct(before.alias("before"), found.alias("found")),
     )
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = gather(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("out")), step, lambda done: done["out"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -65,9 +85,8 @@ def pattern_spans(text: Column) -> Column:
 
 def transitions(token: Column) -> Column:
     """The number of each pair of neighbouring characters, 0 to STATES squared - 1."""
-    state = lambda at: F.instr(F.lit(ALPHABET), F.substring(token, at, F.lit(1)))
-    return F.when(F.length(token) >= 2, F.transform(F.sequence(F.lit(1), F.length(token) - 1), lambda at: state(at) * STATES + state(at + 1))).otherwise(
-        F.array().cast("array<int>"))
+    states = F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character))
+    return bind(states, lambda x: F.zip_with(F.slice(x, 1, F.size(x) - 1), F.slice(x, 2, F.size(x) - 1), lambda one, following: one * STATES + following))
 
 
 def token_samples(documents: DataFrame, limit: int = 20_000) -> DataFrame:
@@ -100,26 +119,52 @@ def fit_chains(samples: DataFrame, prior: float = 0.5) -> list[float]:
     return [math.log(chance(True, pair) / chance(False, pair)) for pair in range(STATES**2)]
 
 
+def apart(spans: Column) -> Column:
+    """Sorted spans without the `random` ones that overlap others.
+
+    Each span is held back until the next one has started. As `random` spans never overlap each
+    other, whatever overlaps one starts before it or next after it.
+    """
+    rank = KINDS.index("random")
+
+    def step(so_far: Column, span: Column) -> Column:
+        held = F.filter(so_far["held"], lambda x: (x["rank"] < rank) | (x["end"] <= span["start"]))
+        hidden = (span["rank"] == rank) & (span["start"] < so_far["reach"])
+        return F.struct(
+            F.when(span["rank"] == rank, so_far["reach"]).otherwise(F.greatest(so_far["reach"], span["end"])).alias("reach"),
+            F.when(hidden, F.array().cast(SPANS)).otherwise(F.array(span)).alias("held"),
+            F.concat(so_far["out"], held).alias("out"),
+        )
+
+    none = F.struct(F.lit(0).alias("reach"), F.array().cast(SPANS).alias("held"), F.array().cast(SPANS).alias("out"))
+    return gather(spans, none, step, lambda done: F.concat(done["out"], done["held"]))
+
+
 def secret_spans(text: Column, chains: list[float], least: float = 8.0) -> Column:
     """All pattern spans, and tokens whose log-likelihood ratio is at least `least`."""
     ratios = F.split(F.lit(",".join(f"{x:.4f}" for x in chains)), ",").cast("array<double>")
     ratio = lambda token: F.aggregate(transitions(token), F.lit(0.0), lambda total, pair: total + F.element_at(ratios, pair + 1))
-    known = pattern_spans(text)
     more = spans_of(F.coalesce(text, F.lit("")), "random", CANDIDATE, lambda found: ratio(found) >= least)
-    apart = F.filter(more, lambda x: ~F.exists(known, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"])))
-    return F.when(F.size(more) == 0, known).otherwise(F.array_sort(F.concat(known, apart)))
+    return apart(F.array_sort(F.concat(pattern_spans(text), more)))
 
 
 def mask_spans(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with each span, or run of overlapping spans, replaced by `mask`."""
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = F.concat(done["out"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mask))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+    def masked(blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / CHARACTERS_AT_ONCE).cast("int")
+            near = F.array_join(F.slice(blocks, first + 1, F.floor(end / CHARACTERS_AT_ONCE).cast("int") - first + 1), "")
+            return F.substring(near, start - first * CHARACTERS_AT_ONCE + 1, end - start)
+
+        def step(done: Column, span: Column) -> Column:
+            fresh = F.concat(done["out"], F.array(between(done["at"], span["start"]), F.lit(mask)))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+
+        none = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+        return gather(spans, none, step, lambda done: F.concat(F.array_join(done["out"], ""), between(done["at"], F.length(text))))
 
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHARACTERS_AT_ONCE}}}"), F.lit(0)), masked)).otherwise(text)
 
 
 def describe(spans: Column) -> Column:
