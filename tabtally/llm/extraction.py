@@ -2,11 +2,12 @@
 
 Every element is content or not. A parent's label sways its children's, and each element's own
 traits (kind of tag, what its class and id hint at, share of text in links, length of text) speak for
-one label. Messages passed up and then down the tree give each element's exact probability. All
+one label. Inline elements such as links belong to the block around them, or are left out if their class
+hints at surroundings; lists and tables are judged by their links as a whole, not item by item. Messages passed up and then down the tree give each element's exact probability. All
 chances are counted from labelled pages.
 
 Defined results: a null or empty page, and one without content, gives an empty text; broken markup
-is read as far as it goes, with unclosed elements closed by what follows; scripts, styles, forms'
+is read as far as it goes, with unclosed elements closed by what follows and a tag that the page's end cuts off left out; scripts, styles, forms'
 controls and comments in the markup are never text.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tabtally.sources.tables import read_table
 
-AROUND = frozenset("nav footer aside header form menu dialog address".split())
+AROUND = frozenset("nav footer aside header form menu dialog".split())
 ARTICLE = frozenset("article main".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
                    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
@@ -34,10 +35,16 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNSEEN = frozenset("script style noscript template head title select button textarea svg iframe object canvas audio video datalist annotation annotation-xml".split())
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
-HINTS_AROUND = re.compile(r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|foot(?:er)?|head(?:er)?|masthead|menu|modal|nav\w*|newsletter|"
-                          r"notices?|pager|pagination|popup|promo\w*|related|replies|share|sharing|side(?:bar)?|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\W_])", re.I)
+#: Names of surroundings, and words that may stand beside them in a class or id.
+NAMES_AROUND = (r"(?:ads?|advert\w*|banners?|breadcrumbs?|comments?|cookies?|consent|disqus|foot(?:er)?|head(?:er)?|masthead|menus?|modal|nav\w*|newsletter|notices?|pager|"
+                r"pagination|popup|promo\w*|related|replies|share|sharing|side(?:bar)?|signup|social|sponsor\w*|subscribe|toolbar|widgets?)")
+NAMES_BESIDE = (r"(?:area|articles?|bar|block|bottom|box|buttons?|container|content|form|global|icons?|inner|items?|left|links?|list|main|outer|page|posts?|primary|right|secondary|"
+                r"section|site|slot|thread|top|unit|wrap(?:per)?|\d+)")
+HINTS_AROUND = re.compile(rf"(?<!\S)(?:{NAMES_BESIDE}[-_]+)*{NAMES_AROUND}(?:[-_]+(?:{NAMES_AROUND}|{NAMES_BESIDE}))*(?!\S)", re.I)
 HINTS_ARTICLE = re.compile(r"(?:^|[\W_])(?:article|body|content|entry|main|post|story|text)(?:$|[\W_])", re.I)
 SHIFTS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Parts of a list, table or text, which are linked or not as the author needs.
+PARTS = frozenset("p li dt dd tr td th thead tbody tfoot caption figcaption figure blockquote pre address h1 h2 h3 h4 h5 h6".split())
 HOLDERS = frozenset("article aside blockquote body div dl fieldset footer form header html main nav ol section table td th ul".split())
 
 
@@ -46,7 +53,6 @@ class Element:
     tag: str
     hint: str = ""
     parent: int = -1
-    own: int = 0
     linked: int = 0
     every: int = 0
 
@@ -60,12 +66,16 @@ class Page(HTMLParser):
 
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open = [0]
+        #: Open tags, each with the element that its text belongs to (none if left out), and how many there are of each.
+        self.open: list[tuple[str, int | None]] = [("html", 0)]
+        self.counts = Counter({"html": 1})
         self.unseen: list[str] = []
 
     def close_to(self, depth: int) -> None:
-        if any(self.elements[i].tag not in INLINE for i in self.open[depth:]):
+        tags = [tag for tag, _ in self.open[depth:]]
+        if not INLINE.issuperset(tags):
             self.blocks.append([])
+        self.counts.subtract(tags)
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -80,17 +90,23 @@ class Page(HTMLParser):
             self.unseen.append(tag)
             return
         if tag not in INLINE:
-            ends = SHIFTS.get(tag, {"p"})
-            for depth in range(len(self.open) - 1, 0, -1):
-                own = self.elements[self.open[depth]].tag
-                if own in ends or own == "p":
+            ends = SHIFTS.get(tag, set()) | {"p"}
+            for depth in range(len(self.open) - 1, 0, -1) if any(self.counts[x] for x in ends) else ():
+                own = self.open[depth][0]
+                if own in ends:
                     self.close_to(depth)
                     break
                 if own in HOLDERS:
                     break
             self.blocks.append([])
-        self.elements.append(Element(tag, " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")), self.open[-1]))
-        self.open.append(len(self.elements) - 1)
+        hint, element = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")), self.open[-1][1]
+        if tag in INLINE:
+            element = None if HINTS_AROUND.search(hint) else element
+        elif element is not None:
+            self.elements.append(Element(tag, hint, element))
+            element = len(self.elements) - 1
+        self.open.append((tag, element))
+        self.counts[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
@@ -99,8 +115,8 @@ class Page(HTMLParser):
             elif tag == "head":
                 self.unseen.clear()
             return
-        for depth in range(len(self.open) - 1, 0, -1):
-            own = self.elements[self.open[depth]].tag
+        for depth in range(len(self.open) - 1, 0, -1) if self.counts[tag] else ():
+            own = self.open[depth][0]
             if own == tag:
                 self.close_to(depth)
                 break
@@ -110,31 +126,37 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.unseen == ["head"] and data.strip():
             self.unseen.clear()
-        if not self.unseen and data:
-            self.blocks[-1].append((self.open[-1], data))
-            self.elements[self.open[-1]].own += len(data.strip())
+        element = self.open[-1][1]
+        if not self.unseen and data and element is not None:
+            self.blocks[-1].append((element, data))
+            self.elements[element].every += len(data.strip())
+            self.elements[element].linked += len(data.strip()) if self.counts["a"] else 0
 
 
 def read_page(html: str | None) -> Page:
-    page = Page()
-    page.feed(html or "")
+    page, html = Page(), html or ""
+    # Without its end, a comment or tag would be searched for that end again and again.
+    opened = html.find("<!--", html.rfind("-->") + 1)
+    if opened >= 0:
+        html = html[:opened] + html[opened:].replace("<!--", "")
+    ended = html.rfind(">") + 1
+    page.feed(html[:ended] + re.split(r"<[A-Za-z/!?]", html[ended:], maxsplit=1)[0])
     page.close()
-    elements = page.elements
-    for element in elements:
-        element.every += element.own
-        element.linked += element.own if element.tag == "a" else 0
-    for element in reversed(elements[1:]):
-        elements[element.parent].every += element.every
-        elements[element.parent].linked += element.every if element.tag == "a" else element.linked
+    for element in reversed(page.elements[1:]):
+        page.elements[element.parent].every += element.every
+        page.elements[element.parent].linked += element.linked
     return page
 
 
 def traits(element: Element) -> tuple[str, ...]:
     tag, hint = element.tag, element.hint
-    kind = "around" if tag in AROUND else "article" if tag in ARTICLE else "inline" if tag in INLINE else "block"
+    kind = "around" if tag in AROUND else "article" if tag in ARTICLE else "block"
     hinted = "around" if hint and HINTS_AROUND.search(hint) else "article" if hint and HINTS_ARTICLE.search(hint) else "none"
-    links = "none" if not element.linked else "some" if 2 * element.linked < element.every else "most"
-    return f"tag {kind}", f"hint {hinted}", f"links {links}", f"length {min(3, len(str(element.every // 10)))}"
+    links = "most" if element.linked and 2 * element.linked >= element.every else "few"
+    size = min(3, len(str(element.every // 10)))
+    found = f"tag {kind}", f"hint {hinted}", f"links {links}", f"length {size}"
+    # Short or linked parts are as common in articles as around them.
+    return tuple(trait for trait in found if trait not in ("links most", "length 1")) if tag in PARTS else found
 
 
 #: Least chance of each trait under either label: telling traits may be rare, the rest is never decisive.
