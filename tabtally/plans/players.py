@@ -44,10 +44,17 @@ def player_strengths(games: DataFrame, within: float = 0.5) -> DataFrame:
     ``within`` points of that maximum's.
 
     Solved by conjugate gradients, scaled by each player's own curvature. A step joins the pairs with both
-    players' directions and sums per player; only a few totals reach the driver. The penalty alone
-    curves the objective by 1, so the gradient's length bounds the distance to the maximum.
+    players' directions and sums per player; only a few totals reach the driver. Players are numbered
+    first, so that no step moves their handles. The penalty alone curves the objective by 1, so the
+    gradient's length bounds the distance to the maximum.
     """
-    pairs = _written(decided_pairs(games).withColumn("gap", F.lit(0.0)))  # gap: rating of a less that of b
+    named = _written(decided_pairs(games))
+    names = named.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    names = _written(names.withColumn("player", F.monotonically_increasing_id()))
+    number = lambda side: names.select(F.col("name").alias(side), F.col("player").alias(f"number_{side}"))
+    numbers = F.col("number_a").alias("a"), F.col("number_b").alias("b")
+    gap = F.lit(0.0).alias("gap")  # rating of a less that of b
+    pairs = _written(named.join(number("a"), "a").join(number("b"), "b").select(*numbers, "games", "score", gap))
     expected = 1 / (1 + F.exp(-LOG_TEN * F.col("gap")))
     pull = LOG_TEN * (F.col("score") - F.col("games") * expected)
     curve = LOG_TEN**2 * F.col("games") * expected * (1 - expected)
@@ -90,7 +97,8 @@ def player_strengths(games: DataFrame, within: float = 0.5) -> DataFrame:
             .select("player", "games", "rating", "turn", slope.alias("slope"), "last", (slope / (1 + F.col("curve"))).alias("scaled"))
         )
     middle = players.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()[0]  # at the maximum it is 0
-    return players.select("player", "games", (MEAN + SPREAD * (F.col("rating") - middle)).alias("strength"))
+    strength = (MEAN + SPREAD * (F.col("rating") - middle)).alias("strength")
+    return players.join(names, "player").select(F.col("name").alias("player"), "games", strength)
 
 
 def fit_player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_strengths_are_within_a_point_of_a_dense_solver(spark):
     assert players.player_strengths(table.limit(0)).count() == 0
 
 
+def test_steps_do_not_move_handles(spark, monkeypatch):
+    tables, written = [], players._written
+    monkeypatch.setattr(players, "_written", lambda df: tables.append(df) or written(df))
+    table = spark.createDataFrame([(1, "a", "b", "white"), (2, "b", "c", "draw")], "game_id long, white_player string, black_player string, winner string")
+    assert {row["player"] for row in players.player_strengths(table).collect()} == {"a", "b", "c"}
+    steps = [df for df in tables if "turn" in df.columns]
+    assert steps and not [df for df in steps if "string" in dict(df.dtypes).values()]
+
+
 def test_strengths_of_all_players(spark, sf001):
     rows = [tuple(row) for row in games(spark, sf001).select("game_id", "white_player", "black_player", "winner").collect()]
     found = {row["player"]: row["strength"] for row in players.fit_player_strengths(spark, sf001).collect()}
